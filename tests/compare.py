@@ -40,8 +40,14 @@ def duck(sf_dir: str | Path, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
+    if not hasattr(v, "__len__") or isinstance(v, str):
+        try:
+            if pd.isna(v):
+                return None
+        except (TypeError, ValueError):
+            pass
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             v = v.item()
