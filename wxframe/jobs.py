@@ -15,6 +15,9 @@ from wxframe.plans import alerts as _alerts
 from wxframe.plans import catalog as _catalog
 from wxframe.plans import cleaning as _cleaning
 from wxframe.plans import compare as _compare
+from wxframe.plans import evaluation as _evaluation
+from wxframe.plans import features as _features
+from wxframe.plans import forecasting as _forecasting
 from wxframe.plans import serving as _serving
 from wxframe.sources import station_files as _files
 from wxframe.sources.tables import read_table
@@ -174,3 +177,92 @@ def heat_alerts(
     run_time: dt.datetime = dt.datetime(2026, 1, 14, 6, 0, 0),
 ) -> DataFrame:
     return _alerts.heat_alerts(load_forecasts(spark, tables_dir), as_of, run_time)
+
+
+# --- features -------------------------------------------------------------------
+
+
+def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean_daily_series(spark, tables_dir)
+
+
+def station_id_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _features.station_codes(_clean(spark, tables_dir))
+
+
+def normalisation_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _features.normalisation_stats(_clean(spark, tables_dir))
+
+
+def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _features.feature_table(_clean(spark, tables_dir))
+
+
+def feature_table_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _features.feature_table_basic(_clean(spark, tables_dir))
+
+
+def training_windows(spark: SparkSession, tables_dir: str, split: str = "train") -> DataFrame:
+    return _features.training_windows(feature_table(spark, tables_dir), split)
+
+
+def short_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean = _clean(spark, tables_dir)
+    codes = _features.station_codes(clean)
+    return _features.short_history_report(_features.feature_table(clean, codes=codes), codes)
+
+
+def centered_smooth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cleaning.centered_smooth(_clean(spark, tables_dir))
+
+
+# --- forecasts and their evaluation -------------------------------------------------
+
+
+def persistence_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2026, 10, 31)) -> DataFrame:
+    return _forecasting.persistence_forecast(_clean(spark, tables_dir), as_of)
+
+
+def linear_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _forecasting.linear_forecast(_clean(spark, tables_dir))
+
+
+def one_step_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _forecasting.one_step_forecast(_clean(spark, tables_dir))
+
+
+def forecast_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean = _clean(spark, tables_dir)
+    return _forecasting.forecast_rows(clean, _features.station_codes(clean))
+
+
+def batch_score(spark: SparkSession, tables_dir: str, model_factory=None) -> DataFrame:
+    """Score every station's latest test window; without a model, a persistence model."""
+    features = feature_table(spark, tables_dir)
+    cols = [c for c in features.columns if c not in ("date", "split")]
+    factory = model_factory or _forecasting.last_value_model([cols.index(m) for m in _features.FORECAST_MEASURES])
+    windows = _features.latest_windows(features)
+    return _forecasting.batch_score(windows, factory)
+
+
+def _pairs(spark: SparkSession, tables_dir: str, require_baseline: bool = True) -> DataFrame:
+    return _evaluation.forecast_pairs(
+        _t(spark, tables_dir, "model_forecasts"), _clean(spark, tables_dir), require_baseline=require_baseline
+    )
+
+
+def forecast_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _evaluation.forecast_evaluation(_pairs(spark, tables_dir))
+
+
+def eval_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _evaluation.eval_by_horizon(_pairs(spark, tables_dir))
+
+
+def eval_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _evaluation.eval_by_feature(_pairs(spark, tables_dir))
+
+
+def weighted_huber(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stats = normalisation_stats(spark, tables_dir)
+    return _evaluation.weighted_huber(_pairs(spark, tables_dir, require_baseline=False), stats)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wxframe.config import MEASURES
 from wxframe.functions.scalars import strict_dmy_date, to_number
-from wxframe.operators.timeseries import densify_daily, interpolate_limited, round_and_clip
+from wxframe.operators.timeseries import centered_mean, densify_daily, interpolate_limited, round_and_clip
 from wxframe.plans.catalog import station_catalog, usable_stations
 from wxframe.sources.station_files import data_lines, file_status
 
@@ -281,3 +281,22 @@ IMPUTE_SKIP_REPORT_SQL = (
     )
     + ")\nSELECT * FROM skip"
 )
+
+
+def centered_smooth(clean: DataFrame) -> DataFrame:
+    """Centred three-day mean of each measure per station, rounded, rain clipped at 0."""
+    smoothed = centered_mean(clean, KEY, DATE, MEASURES)
+    return round_and_clip(smoothed, MEASURES).select(KEY, DATE, *MEASURES)
+
+
+def _smooth(m: str) -> str:
+    w = "OVER (PARTITION BY station_name ORDER BY obs_date ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
+    r = f"round_even(avg({m}) {w} * 100, 0) / 100"
+    if m == "rain_mm":
+        return f"CASE WHEN {r} < 0 THEN 0.0 ELSE {r} END AS {m}"
+    return f"{r} AS {m}"
+
+
+CENTERED_SMOOTH_SQL = (
+    "WITH " + _CLEAN_CTES + "\nSELECT station_name, obs_date, " + ", ".join(_smooth(m) for m in MEASURES) + " FROM clean"
+)
