@@ -19,6 +19,8 @@ from wxframe.plans import evaluation as _evaluation
 from wxframe.plans import features as _features
 from wxframe.plans import forecasting as _forecasting
 from wxframe.plans import serving as _serving
+from wxframe.plans import stations as _stations
+from wxframe.sources import site_list as _sites
 from wxframe.sources import station_files as _files
 from wxframe.sources.tables import read_table
 
@@ -266,3 +268,44 @@ def eval_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weighted_huber(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = normalisation_stats(spark, tables_dir)
     return _evaluation.weighted_huber(_pairs(spark, tables_dir, require_baseline=False), stats)
+
+
+# --- station dataset and loads ------------------------------------------------------
+
+
+def site_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _sites.site_list(_t(spark, tables_dir, "site_lines"))
+
+
+def station_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _sites.station_list(_t(spark, tables_dir, "station_list_lines"))
+
+
+def station_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stations.station_metadata(
+        site_list(spark, tables_dir),
+        station_list(spark, tables_dir),
+        _t(spark, tables_dir, "name_aliases"),
+        station_catalog(spark, tables_dir),
+    )
+
+
+def unmatched_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stations.unmatched_sites(station_metadata(spark, tables_dir))
+
+
+def load_station_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stations.load_station_registry(_t(spark, tables_dir, "station_registry"), station_metadata(spark, tables_dir))
+
+
+LOAD_TIME = dt.datetime(2026, 11, 1)
+
+
+def upsert_daily_weather(spark: SparkSession, tables_dir: str, load_time: dt.datetime = LOAD_TIME) -> DataFrame:
+    ids = _stations.name_to_id(load_station_registry(spark, tables_dir))
+    return _stations.upsert_daily_weather(_t(spark, tables_dir, "daily_loaded"), _clean(spark, tables_dir), ids, load_time)
+
+
+def monthly_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ids = _stations.name_to_id(load_station_registry(spark, tables_dir))
+    return _stations.monthly_aggregates(_clean(spark, tables_dir), ids)

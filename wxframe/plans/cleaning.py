@@ -153,21 +153,21 @@ def impute_skip_report(clean: DataFrame) -> DataFrame:
 _NUMBER_RE = r"'^[+-]?[0-9]+(\.[0-9]+)?$'"
 
 _COMBINED_CTES = """
-files AS (SELECT DISTINCT file_path FROM obs_raw),
-months AS (
+raw_files AS (SELECT DISTINCT file_path FROM obs_raw),
+raw_months AS (
     SELECT DISTINCT regexp_extract(file_path, '([^/]*)/[^/]*$', 1) AS station,
            CAST(try_strptime(regexp_extract(file_path, '-([0-9]{6})\\.csv$', 1), '%Y%m') AS DATE) AS month
-    FROM files WHERE regexp_matches(file_path, '-[0-9]{6}\\.csv$')
+    FROM raw_files WHERE regexp_matches(file_path, '-[0-9]{6}\\.csv$')
 ),
 mi AS (
-    SELECT station, month, year(month) * 12 + month(month) - 1 AS m FROM months WHERE month IS NOT NULL
+    SELECT station, month, year(month) * 12 + month(month) - 1 AS m FROM raw_months WHERE month IS NOT NULL
 ),
-cat AS (
+judged AS (
     SELECT station, max(month) AS last_m, count(*) AS avail, max(m) - min(m) + 1 AS total
     FROM mi GROUP BY station
 ),
-usable AS (
-    SELECT station FROM cat
+usable_dirs AS (
+    SELECT station FROM judged
     WHERE month(last_m) = 10 AND avail >= 60 AND 100.0 * avail / total >= 80
 ),
 data_lines AS (
@@ -184,7 +184,7 @@ combined AS (
            evapotranspiration_mm, rain_mm, max_temp_c, min_temp_c,
            max_humidity_pct, min_humidity_pct, wind_speed_ms
     FROM data_lines
-    WHERE regexp_extract(file_path, '([^/]*)/[^/]*$', 1) IN (SELECT station FROM usable)
+    WHERE regexp_extract(file_path, '([^/]*)/[^/]*$', 1) IN (SELECT station FROM usable_dirs)
       AND file_path NOT IN (SELECT file_path FROM bad_files)
 )"""
 
