@@ -15,11 +15,14 @@ from wxframe.plans import alerts as _alerts
 from wxframe.plans import catalog as _catalog
 from wxframe.plans import cleaning as _cleaning
 from wxframe.plans import compare as _compare
+from wxframe.plans import etl as _etl
 from wxframe.plans import evaluation as _evaluation
 from wxframe.plans import features as _features
 from wxframe.plans import forecasting as _forecasting
+from wxframe.plans import imputation as _imputation
 from wxframe.plans import serving as _serving
 from wxframe.plans import stations as _stations
+from wxframe.session import scratch_path
 from wxframe.sources import site_list as _sites
 from wxframe.sources import station_files as _files
 from wxframe.sources.tables import read_table
@@ -309,3 +312,16 @@ def upsert_daily_weather(spark: SparkSession, tables_dir: str, load_time: dt.dat
 def monthly_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = _stations.name_to_id(load_station_registry(spark, tables_dir))
     return _stations.monthly_aggregates(_clean(spark, tables_dir), ids)
+
+
+# --- whole chains and models ------------------------------------------------------
+
+
+def model_impute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _imputation.model_impute_series(_clean(spark, tables_dir))
+
+
+def etl_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, imputation: bool = False) -> DataFrame:
+    """The whole batch chain; outputs go to ``out_dir`` (default: a fresh folder under the checkpoint root)."""
+    target = out_dir or scratch_path(spark, "etl-run")
+    return _etl.etl_run(spark, _t(spark, tables_dir, "obs_raw"), target, imputation)

@@ -103,6 +103,18 @@ def clean_daily_series(lines: DataFrame, catalog: DataFrame | None = None) -> Da
     return round_and_clip(filled, MEASURES).select(KEY, DATE, *MEASURES)
 
 
+def clean_from_combined(combined: DataFrame) -> DataFrame:
+    """The clean series computed from combined rows (measures as text).
+
+    Same result as :func:`clean_daily_series`; used when the combined table
+    has already been written by an earlier stage.
+    """
+    daily = numeric_measures(combined).repartition(KEY).groupBy(KEY, DATE).agg(*[F.avg(m).alias(m) for m in MEASURES])
+    dense = densify_daily(daily, KEY, DATE, MEASURES)
+    filled = interpolate_limited(dense, KEY, DATE, MEASURES)
+    return round_and_clip(filled, MEASURES).select(KEY, DATE, *MEASURES)
+
+
 def missing_profile(before: DataFrame, after: DataFrame) -> DataFrame:
     """Null count per measure before and after cleaning, one pass over each input.
 
