@@ -13,7 +13,7 @@ from wxframe.config import MEASURES
 from wxframe.functions.scalars import strict_dmy_date, to_number
 from wxframe.operators.timeseries import centered_mean, densify_daily, interpolate_limited, round_and_clip
 from wxframe.plans.catalog import station_catalog, usable_stations
-from wxframe.sources.station_files import data_lines, file_status
+from wxframe.sources.station_files import data_lines, file_status, station_dir
 
 KEY, DATE = "station_name", "obs_date"
 
@@ -58,14 +58,16 @@ def numeric_measures(combined: DataFrame) -> DataFrame:
     return combined.select(KEY, DATE, *[to_number(F.col(m)).alias(m) for m in MEASURES])
 
 
-def daily_means_from_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Per station and day, the mean of each measure over the lines of ``files``.
+def daily_means_from_lines(lines: DataFrame, usable: DataFrame) -> DataFrame:
+    """Per station and day, the mean of each measure over valid files of ``usable`` stations.
 
-    Lines are first summed per (file, station, day) with map-side combining,
-    so a station with many readings a day shrinks to one row per file-day
-    before the validity join; the final means are taken per (station, day)
-    after a shuffle on the station alone, which is also the partitioning the
-    interpolation windows need.
+    One scan does everything.  Lines are first summed per (file, station,
+    date text) with map-side combining, so a station with many readings a
+    day shrinks to one row per file-day before anything else; dates are
+    parsed once per such row, and a file is valid when none of its rows has
+    an unreadable date (a per-file aggregate joined back).  The final means
+    are taken per (station, day) after a shuffle on the station alone, which
+    is also the partitioning the interpolation windows need.
     """
     nums = {m: to_number(F.col(m)) for m in MEASURES}
     per_file_day = (
@@ -75,12 +77,17 @@ def daily_means_from_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
             *[F.sum(nums[m]).alias(f"{m}__s") for m in MEASURES],
             *[F.count(nums[m]).alias(f"{m}__n") for m in MEASURES],
         )
-        .join(files, "file_path", "left_semi")
-        .withColumn(DATE, strict_dmy_date(F.col(DATE)))
+        .withColumn("_day", strict_dmy_date(F.col(DATE)))
+    )
+    bad_files = per_file_day.where(F.col("_day").isNull()).select("file_path").distinct()
+    kept = (
+        per_file_day.withColumn("station", station_dir(F.col("file_path")))
+        .join(usable, "station", "left_semi")
+        .join(bad_files, "file_path", "left_anti")
     )
     return (
-        per_file_day.repartition(KEY)
-        .groupBy(KEY, DATE)
+        kept.repartition(KEY)
+        .groupBy(KEY, F.col("_day").alias(DATE))
         .agg(
             *[
                 (F.sum(f"{m}__s") / F.when(F.sum(f"{m}__n") > 0, F.sum(f"{m}__n"))).alias(m)
@@ -97,7 +104,8 @@ def clean_daily_series(lines: DataFrame, catalog: DataFrame | None = None) -> Da
     gaps are filled linearly at most three days from a known value, values
     are rounded to two decimals (ties to even) and negative rain becomes 0.
     """
-    daily = daily_means_from_lines(lines, valid_files(lines, catalog))
+    cat = catalog if catalog is not None else station_catalog(lines)
+    daily = daily_means_from_lines(lines, usable_stations(cat))
     dense = densify_daily(daily, KEY, DATE, MEASURES)
     filled = interpolate_limited(dense, KEY, DATE, MEASURES)
     return round_and_clip(filled, MEASURES).select(KEY, DATE, *MEASURES)

@@ -40,19 +40,25 @@ PREAMBLE_LINES = 13
 
 
 def station_dir(path: Column) -> Column:
-    """Directory name of a station file: the text between the last two '/'."""
-    return F.regexp_extract(path, r"([^/]*)/[^/]*$", 1)
+    """Directory name of a station file: the text between the last two '/'.
+
+    Plain string functions, not a regular expression: they run in linear
+    time on every line of the table.
+    """
+    return F.when(F.instr(path, "/") > 0, F.substring_index(F.substring_index(path, "/", -2), "/", 1)).otherwise(F.lit(""))
 
 
 def parent_path(path: Column) -> Column:
     """The path up to, and excluding, its last '/'."""
-    return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+    name_len = F.length(F.substring_index(path, "/", -1))
+    return F.when(F.instr(path, "/") > 0, F.substring(path, F.lit(1), F.length(path) - name_len - 1)).otherwise(F.lit(""))
 
 
 def file_month(path: Column) -> Column:
     """First day of the month named by a ``-YYYYMM.csv`` suffix, else null."""
-    digits = F.regexp_extract(path, r"-([0-9]{6})\.csv$", 1)
-    return F.when(digits != "", F.try_to_timestamp(digits, F.lit("yyyyMM")).cast("date"))
+    tail = F.substring(path, -11, 11)
+    ok = tail.rlike(r"^-[0-9]{6}\.csv$")
+    return F.when(ok, F.try_to_timestamp(F.substring(tail, 2, 6), F.lit("yyyyMM")).cast("date"))
 
 
 def is_footer(station_name: Column) -> Column:
