@@ -27,6 +27,21 @@ def to_number(text: Column) -> Column:
     return F.when(t.rlike(PLAIN_NUMBER), t.cast("double"))
 
 
+def to_exact_number(text: Column, precision: int = 38, scale: int = 18) -> Column:
+    """Like :func:`to_number`, as an exact decimal (null if it does not fit).
+
+    Sums of exact decimals do not depend on the order rows are added in, so
+    means built from them are the same on every run and partitioning.
+    """
+    t = F.trim(text)
+    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast(f"decimal({precision},{scale})"))
+
+
+def exact_mean(total: Column, count: Column) -> Column:
+    """Mean from an exact decimal sum and a count, as double (null for no values)."""
+    return total.cast("double") / F.when(count > 0, count)
+
+
 def round_half_even(x: Column, digits: int = 2) -> Column:
     """Round a double to ``digits`` decimals, ties to even on the scaled value."""
     scale = float(10**digits)
