@@ -22,10 +22,10 @@ def test_to_number(spark):
 
 
 def test_strict_dates(spark):
-    texts = ["01/02/2020", "31/02/2020", "1/02/2020", "2020-01-02", "29/02/2020", "29/02/2021", None]
+    texts = ["01/02/2020", "31/02/2020", "1/02/2020", "2020-01-02", "29/02/2020", "29/02/2021", None, "01/13/2020", "00/01/2020"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.d for r in df.select(strict_dmy_date(F.col("t")).alias("d")).collect()]
-    assert [str(d) if d else None for d in got] == ["2020-02-01", None, None, None, "2020-02-29", None, None]
+    assert [str(d) if d else None for d in got] == ["2020-02-01", None, None, None, "2020-02-29", None, None, None, None]
 
 
 def test_site_names(spark):

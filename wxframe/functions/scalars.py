@@ -27,19 +27,26 @@ def to_number(text: Column) -> Column:
     return F.when(t.rlike(PLAIN_NUMBER), t.cast("double"))
 
 
-def to_exact_number(text: Column, precision: int = 38, scale: int = 18) -> Column:
-    """Like :func:`to_number`, as an exact decimal (null if it does not fit).
+# Scale of the fixed-point form used for exact sums: readings carry at most
+# this many decimals (station files use one or two).
+FIXED_SCALE = 6
 
-    Sums of exact decimals do not depend on the order rows are added in, so
-    means built from them are the same on every run and partitioning.
+
+def to_fixed_point(text: Column, scale: int = FIXED_SCALE) -> Column:
+    """A plain decimal number as a long count of 10^-scale units (null otherwise).
+
+    Sums of these longs are exact, so means built from them do not depend on
+    the order rows are added in: the result is the same on every run and
+    partitioning, and the sum stays on Spark's fast integer path.
     """
     t = F.trim(text)
-    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast(f"decimal({precision},{scale})"))
+    units = t.try_cast(f"decimal(18,{scale})") * F.lit(10**scale)
+    return F.when(t.rlike(PLAIN_NUMBER), units.try_cast("long"))
 
 
-def exact_mean(total: Column, count: Column) -> Column:
-    """Mean from an exact decimal sum and a count, as double (null for no values)."""
-    return total.cast("double") / F.when(count > 0, count)
+def fixed_point_mean(total_units: Column, count: Column, scale: int = FIXED_SCALE) -> Column:
+    """Mean from an exact fixed-point sum and a count, as double (null for no values)."""
+    return total_units.cast("double") / F.lit(float(10**scale)) / F.when(count > 0, count)
 
 
 def round_half_even(x: Column, digits: int = 2) -> Column:
@@ -76,12 +83,26 @@ def month_name(month: Column) -> Column:
 def strict_dmy_date(text: Column) -> Column:
     """Parse ``dd/mm/yyyy`` (exactly two-digit day and month, four-digit year).
 
-    Anything else, including impossible dates such as 31/02, gives null.
+    Anything else, including impossible dates such as 31/02, gives null.  The
+    fields are cut and checked as integers, which is much cheaper per row
+    than a pattern-based parser.
     """
-    return F.when(
-        text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
-        F.try_to_timestamp(text, F.lit("dd/MM/yyyy")).cast("date"),
+    day = F.substring(text, 1, 2).try_cast("int")
+    month = F.substring(text, 4, 2).try_cast("int")
+    year = F.substring(text, 7, 4).try_cast("int")
+    return valid_date(year, month, day, text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"))
+
+
+def valid_date(year: Column, month: Column, day: Column, shape_ok: Column) -> Column:
+    """``make_date(year, month, day)`` where that is a real calendar date, else null."""
+    ok = (
+        shape_ok
+        & (year >= 1)
+        & month.between(1, 12)
+        & (day >= 1)
+        & (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
     )
+    return F.when(ok, F.make_date(year, month, day))
 
 
 def cyclical(value: Column, period: float) -> tuple[Column, Column]:

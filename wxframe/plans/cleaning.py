@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxframe.config import MEASURES
-from wxframe.functions.scalars import exact_mean, strict_dmy_date, to_exact_number, to_number
+from wxframe.functions.scalars import fixed_point_mean, strict_dmy_date, to_fixed_point, to_number
 from wxframe.operators.timeseries import centered_mean, densify_daily, interpolate_limited, round_and_clip
 from wxframe.plans.catalog import station_catalog, usable_stations
 from wxframe.sources.station_files import data_lines, file_status, station_dir
@@ -69,7 +69,7 @@ def daily_means_from_lines(lines: DataFrame, usable: DataFrame) -> DataFrame:
     are taken per (station, day) after a shuffle on the station alone, which
     is also the partitioning the interpolation windows need.
     """
-    nums = {m: to_exact_number(F.col(m)) for m in MEASURES}
+    nums = {m: to_fixed_point(F.col(m)) for m in MEASURES}
     per_file_day = (
         data_lines(lines)
         .groupBy("file_path", KEY, DATE)
@@ -89,7 +89,7 @@ def daily_means_from_lines(lines: DataFrame, usable: DataFrame) -> DataFrame:
         kept.repartition(KEY)
         .groupBy(KEY, F.col("_day").alias(DATE))
         .agg(
-            *[exact_mean(F.sum(f"{m}__s"), F.sum(f"{m}__n")).alias(m) for m in MEASURES]
+            *[fixed_point_mean(F.sum(f"{m}__s"), F.sum(f"{m}__n")).alias(m) for m in MEASURES]
         )
     )
 
@@ -114,10 +114,10 @@ def clean_from_combined(combined: DataFrame) -> DataFrame:
     Same result as :func:`clean_daily_series`; used when the combined table
     has already been written by an earlier stage.
     """
-    nums = {m: to_exact_number(F.col(m)) for m in MEASURES}
+    nums = {m: to_fixed_point(F.col(m)) for m in MEASURES}
     daily = (
         combined.groupBy(KEY, DATE)
-        .agg(*[exact_mean(F.sum(nums[m]), F.count(nums[m])).alias(m) for m in MEASURES])
+        .agg(*[fixed_point_mean(F.sum(nums[m]), F.count(nums[m])).alias(m) for m in MEASURES])
     )
     dense = densify_daily(daily, KEY, DATE, MEASURES)
     filled = interpolate_limited(dense, KEY, DATE, MEASURES)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.config import FOOTER_NAME
-from wxframe.functions.scalars import strict_dmy_date
+from wxframe.functions.scalars import strict_dmy_date, valid_date
 
 # Column names of a raw station file, in file order (all text).
 RAW_COLUMNS = [
@@ -57,8 +57,9 @@ def parent_path(path: Column) -> Column:
 def file_month(path: Column) -> Column:
     """First day of the month named by a ``-YYYYMM.csv`` suffix, else null."""
     tail = F.substring(path, -11, 11)
-    ok = tail.rlike(r"^-[0-9]{6}\.csv$")
-    return F.when(ok, F.try_to_timestamp(F.substring(tail, 2, 6), F.lit("yyyyMM")).cast("date"))
+    year = F.substring(tail, 2, 4).try_cast("int")
+    month = F.substring(tail, 6, 2).try_cast("int")
+    return valid_date(year, month, F.lit(1), tail.rlike(r"^-[0-9]{6}\.csv$"))
 
 
 def is_footer(station_name: Column) -> Column:
