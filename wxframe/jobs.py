@@ -22,7 +22,7 @@ from wxframe.plans import forecasting as _forecasting
 from wxframe.plans import imputation as _imputation
 from wxframe.plans import serving as _serving
 from wxframe.plans import stations as _stations
-from wxframe.session import scratch_path
+from wxframe.session import materialize, scratch_path
 from wxframe.sources import site_list as _sites
 from wxframe.sources import station_files as _files
 from wxframe.sources.tables import read_table
@@ -188,7 +188,13 @@ def heat_alerts(
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_daily_series(spark, tables_dir)
+    """The clean series written once to shared storage and read back.
+
+    Later jobs use it several times (codes, statistics, the rows themselves);
+    reading it back cuts the lineage and avoids recomputing the chain from
+    the raw lines for each use.
+    """
+    return materialize(clean_daily_series(spark, tables_dir), spark, "clean")
 
 
 def station_id_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -216,6 +216,18 @@ def _num(m: str) -> str:
     return f"CASE WHEN regexp_matches(trim({m}), {_NUMBER_RE}) THEN CAST(trim({m}) AS DOUBLE) END AS {m}"
 
 
+def _units(m: str) -> str:
+    """Fixed-point form (millionths, as BIGINT) of a measure text, as the Spark job sums it."""
+    return (
+        f"CASE WHEN regexp_matches(trim({m}), {_NUMBER_RE}) "
+        f"THEN TRY_CAST(TRY_CAST(trim({m}) AS DECIMAL(18,6)) * 1000000 AS BIGINT) END AS {m}"
+    )
+
+
+def _unit_mean(m: str) -> str:
+    return f"CAST(sum({m}) AS DOUBLE) / 1000000.0 / count({m}) AS {m}"
+
+
 def _fill(m: str) -> str:
     dp = f"(obs_date - {m}_pd)"
     dn = f"({m}_nd - obs_date)"
@@ -250,9 +262,12 @@ _CLEAN_CTES = (
 num AS (SELECT station_name, obs_date, """
     + ", ".join(_num(m) for m in MEASURES)
     + """ FROM combined),
+units AS (SELECT station_name, obs_date, """
+    + ", ".join(_units(m) for m in MEASURES)
+    + """ FROM combined),
 daily AS (SELECT station_name, obs_date, """
-    + ", ".join(f"avg({m}) AS {m}" for m in MEASURES)
-    + """ FROM num GROUP BY station_name, obs_date),
+    + ", ".join(_unit_mean(m) for m in MEASURES)
+    + """ FROM units GROUP BY station_name, obs_date),
 bounds AS (SELECT station_name, min(obs_date) AS lo, max(obs_date) AS hi FROM daily GROUP BY station_name),
 grid AS (
     SELECT station_name, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS obs_date FROM bounds

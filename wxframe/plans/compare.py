@@ -120,10 +120,9 @@ def compare_report(
             .otherwise(F.raise_error(F.lit(f"year {year} is not a common year")).cast("int"))
             .alias("selected_year")
         )
-    # ``chosen`` is a global aggregate: at most one row, joined on a constant key.
-    picked = sides.withColumn("_one", F.lit(1)).join(
-        F.broadcast(chosen.select(F.col("selected_year").cast("int"), F.lit(1).alias("_one"))), "_one"
-    ).drop("_one")
+    # ``chosen`` is a global aggregate of at most one row: its year is a scalar subquery.
+    year_value = chosen.select(F.col("selected_year").cast("int")).scalar()
+    picked = sides.withColumn("selected_year", year_value).where(F.col("selected_year").isNotNull())
     monthly = served_monthly(daily.join(sides.select("station_id"), "station_id", "left_semi"))
     rows = month_measures(monthly).join(picked, "station_id").where(F.col("year") == F.col("selected_year"))
     display = rows.select("side", "city_key", "station_id", "selected_year", "year", *DISPLAY_COLUMNS)

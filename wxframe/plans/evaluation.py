@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxframe.config import FORECAST_MEASURES, STD_EPS
+from wxframe.operators.scalar import one_row
 
 # Loss weight of forecast day 1..7 before normalising by their mean.
 HORIZON_WEIGHTS = [2.0, 1.5, 1.2, 1.0, 1.0, 1.0, 1.0]
@@ -81,12 +82,10 @@ def weighted_huber(pairs: DataFrame, stats: DataFrame, measures: Sequence[str] =
     ``HORIZON_WEIGHTS`` normalised to mean 1.
     """
     spark = pairs.sparkSession
-    # the statistics hold one row per measure, so every broadcast below is a handful of rows
+    # the statistics hold one row per measure, so the weight table broadcast below is a handful of rows
     s = stats.where(F.col("measure").isin(list(measures))).select("measure", "std")
-    inv_mean = s.agg(F.avg(1.0 / F.col("std")).alias("_inv_mean"))
-    weights = s.withColumn("_one", F.lit(1)).join(F.broadcast(inv_mean.withColumn("_one", F.lit(1))), "_one").select(
-        "measure", "std", ((1.0 / F.col("std")) / F.col("_inv_mean")).alias("_mw")
-    )
+    inv_mean = one_row(s.agg(F.avg(1.0 / F.col("std")).alias("inv_mean")))["inv_mean"]
+    weights = s.select("measure", "std", ((1.0 / F.col("std")) / inv_mean).alias("_mw"))
     hmean = sum(HORIZON_WEIGHTS) / len(HORIZON_WEIGHTS)
     hw = spark.createDataFrame(
         [(d + 1, w / hmean) for d, w in enumerate(HORIZON_WEIGHTS)], "forecast_day int, _hw double"

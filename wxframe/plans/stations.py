@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wxframe.functions.scalars import normalize_key, round_half_away, round_half_even
 from wxframe.operators.ranking import global_row_number
+from wxframe.operators.scalar import one_row
 
 SITE_COLUMNS = ["latitude", "longitude", "state", "elevation_m", "start_year", "end"]
 REGISTRY_COLUMNS = [
@@ -114,7 +115,7 @@ def load_station_registry(existing: DataFrame, incoming: DataFrame) -> DataFrame
 
     Among incoming rows sharing a new name the smallest id wins.  New names
     get ids above the current maximum, numbered in (incoming id, name) order
-    with a distributed global numbering; the maximum is a one-row aggregate.
+    with a distributed global numbering; the maximum is a scalar subquery.
     """
     new = (
         incoming.join(existing.select("station_name"), "station_name", "left_anti")
@@ -123,9 +124,9 @@ def load_station_registry(existing: DataFrame, incoming: DataFrame) -> DataFrame
         .drop("_r")
     )
     numbered = global_row_number(new, ["id", "station_name"], "_pos")
-    top = existing.agg(F.coalesce(F.max("station_id"), F.lit(0)).alias("_max")).withColumn("_one", F.lit(1))
-    added = numbered.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one").select(
-        (F.col("_max") + F.col("_pos")).cast("bigint").alias("station_id"),
+    top = one_row(existing.agg(F.coalesce(F.max("station_id"), F.lit(0)).alias("max_id")))["max_id"]
+    added = numbered.select(
+        (top + F.col("_pos")).cast("bigint").alias("station_id"),
         "station_name",
         F.lit(None).cast("string").alias("display_name"),
         "state",
