@@ -202,26 +202,21 @@ def dashboard_report(registry: DataFrame, daily: DataFrame, station_id: int | No
 
     Every row also carries the station-year's annual summary.  An unknown
     station raises an error when the result is computed; a year without data
-    gives no rows.
+    gives no rows.  The chosen station and year are scalar subqueries, so
+    the daily table is filtered to one station-year before anything is
+    aggregated.
     """
-    chosen = _checked_station(registry, station_id)
-    years = station_years(daily).withColumnRenamed("station_id", "selected_station_id")
+    sid = _checked_station(registry, station_id).scalar()
+    own = daily.where(F.col("station_id") == sid)
     if year is None:
-        pick = chosen.join(years, "selected_station_id", "left").groupBy("selected_station_id").agg(
-            F.max("year").alias("selected_year")
-        )
+        chosen_year = own.agg(F.max(F.year("obs_date")).cast("int").alias("y")).scalar()
     else:
-        pick = chosen.select("selected_station_id", F.lit(year).cast("int").alias("selected_year"))
-    monthly = served_monthly(daily)
-    rows = monthly.join(
-        pick,
-        (monthly.station_id == pick.selected_station_id) & (monthly.year == pick.selected_year),
-        "inner",
-    )
-    summary = annual_summary(month_measures(rows.drop("selected_station_id", "selected_year")))
-    series = rows.select(
-        "selected_station_id",
-        F.col("selected_year").cast("int").alias("selected_year"),
+        chosen_year = F.lit(year).cast("int")
+    monthly = served_monthly(own.where(F.year("obs_date") == chosen_year))
+    summary = annual_summary(month_measures(monthly))
+    series = monthly.select(
+        F.col("station_id").alias("selected_station_id"),
+        F.col("year").cast("int").alias("selected_year"),
         "station_id",
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
