@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from wxframe.config import MEASURES
-from wxframe.streaming.daily_ingest import read_daily_means, start_daily_ingest
+from wxframe.streaming.daily_ingest import compact_daily_partials, read_daily_means, start_daily_ingest
 from wxframe.streaming.heat_alerts import read_heat_alerts, start_heat_alerts
 from wxframe.streaming.station_catalog import read_station_catalog, start_station_catalog
 
@@ -52,6 +52,9 @@ def test_daily_ingest_restart(spark, scratch):
     got = {(r.obs_date.isoformat(), r.readings, r.rain_mm, r.max_temp_c) for r in read_daily_means(spark, f"{scratch}/sink").collect()}
     # the invalid March file adds nothing; the repeated February file counts twice, as delivered
     assert got == {("2024-01-01", 2, 2.0, 30.0), ("2024-02-01", 2, 2.0, 31.0), ("2023-12-31", 1, 5.0, 29.0)}
+    compact_daily_partials(spark, f"{scratch}/sink")
+    again = {(r.obs_date.isoformat(), r.readings, r.rain_mm, r.max_temp_c) for r in read_daily_means(spark, f"{scratch}/sink").collect()}
+    assert again == got
     assert set(read_daily_means(spark, f"{scratch}/sink").columns) == {"station_name", "obs_date", "readings", *MEASURES}
 
 

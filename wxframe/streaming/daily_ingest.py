@@ -8,6 +8,8 @@ lines to per-(station, day) sums and counts.  Those partial sums are written
 under the micro-batch id, replacing any earlier attempt of the same batch,
 so a batch replayed after a failure is counted once.  The daily table is the
 sum of all partials: late files simply add to the days they belong to.
+:func:`compact_daily_partials` folds the batches written so far into a base
+table, so reading never has to go through an ever-growing list of batches.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from wxframe.functions.scalars import strict_dmy_date, to_number
 from wxframe.sources.station_files import data_lines, file_status
 
 PARTIALS = "partials"
+BASE = "base"
 
 
 def batch_partials(lines: DataFrame) -> DataFrame:
@@ -49,14 +52,61 @@ def start_daily_ingest(lines: DataFrame, sink_dir: str, checkpoint_dir: str, tri
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_daily_means(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The current daily table: readings and unrounded mean of each measure per station and day."""
-    parts = spark.read.parquet(f"{sink_dir}/{PARTIALS}")
-    agg = parts.groupBy("station_name", "obs_date").agg(
+def _sum_partials(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("station_name", "obs_date").agg(
         F.sum("readings").alias("readings"),
         *[F.sum(f"{m}__s").alias(f"{m}__s") for m in MEASURES],
         *[F.sum(f"{m}__n").alias(f"{m}__n") for m in MEASURES],
     )
+
+
+def _latest_base(spark: SparkSession, sink_dir: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted base and the last batch id it includes (-1 when there is none)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{sink_dir}/{BASE}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None, -1
+    done = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(path)
+        if st.getPath().getName().startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    if not done:
+        return None, -1
+    upto = max(done)
+    return spark.read.parquet(f"{sink_dir}/{BASE}/upto={upto}"), upto
+
+
+def _current_sums(spark: SparkSession, sink_dir: str) -> DataFrame:
+    base, upto = _latest_base(spark, sink_dir)
+    parts = spark.read.parquet(f"{sink_dir}/{PARTIALS}").where(F.col("batch_id") > upto).drop("batch_id")
+    if base is not None:
+        parts = base.unionByName(parts)
+    return _sum_partials(parts)
+
+
+def compact_daily_partials(spark: SparkSession, sink_dir: str) -> None:
+    """Fold every written batch into a new base so that reads stay bounded.
+
+    The base is written as ``base/upto=<last batch id>``; readers use the
+    newest complete base plus the batches after it.  Older folders are left
+    in place (they are inputs of earlier bases, removable by retention).
+    """
+    last = spark.read.parquet(f"{sink_dir}/{PARTIALS}").agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return
+    base, upto = _latest_base(spark, sink_dir)
+    if upto >= last:
+        return
+    parts = spark.read.parquet(f"{sink_dir}/{PARTIALS}").where((F.col("batch_id") > upto) & (F.col("batch_id") <= last))
+    merged = parts.drop("batch_id") if base is None else base.unionByName(parts.drop("batch_id"))
+    _sum_partials(merged).write.mode("overwrite").parquet(f"{sink_dir}/{BASE}/upto={last}")
+
+
+def read_daily_means(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The current daily table: readings and unrounded mean of each measure per station and day."""
+    agg = _current_sums(spark, sink_dir)
     return agg.select(
         "station_name",
         "obs_date",
