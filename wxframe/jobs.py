@@ -39,6 +39,10 @@ def station_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _catalog.station_catalog(_t(spark, tables_dir, "obs_raw"))
 
 
+def rank_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _catalog.rank_coverage(station_catalog(spark, tables_dir))
+
+
 def issue_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _catalog.issue_shares(station_catalog(spark, tables_dir))
 

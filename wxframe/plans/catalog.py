@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wxframe.config import AS_OF_MONTH, MIN_COVERAGE, MIN_MONTHS
 from wxframe.functions.scalars import month_index
+from wxframe.operators.ranking import global_row_number
 from wxframe.sources.station_files import file_month, parent_path, station_dir
 
 ISSUE_CLASSES = ["No", "Station Stopped", "Not enough data", "Coverage"]
@@ -104,6 +105,15 @@ def station_catalog(
     return catalog_from_months(station_months(lines), as_of_month, min_months, min_coverage)
 
 
+def rank_coverage(catalog: DataFrame) -> DataFrame:
+    """The catalogue ordered by months available (most first), then station; with the rank.
+
+    The rank is a distributed global numbering over the catalogue rows.
+    """
+    ranked = global_row_number(catalog, [F.col("months_available").desc(), F.col("station").asc()], "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), *CATALOG_COLUMNS).orderBy("rank")
+
+
 def usable_stations(catalog: DataFrame) -> DataFrame:
     """Station directories judged usable (issue 'No')."""
     return catalog.where(F.col("issue") == "No").select("station")
