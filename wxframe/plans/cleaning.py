@@ -6,7 +6,7 @@ Chain: usable stations (catalogue) -> valid files -> numbers -> daily means
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxframe.config import MEASURES
@@ -61,17 +61,21 @@ def numeric_measures(combined: DataFrame) -> DataFrame:
 def daily_means_from_lines(lines: DataFrame, usable: DataFrame) -> DataFrame:
     """Per station and day, the mean of each measure over valid files of ``usable`` stations.
 
-    One scan does everything.  Lines are first summed per (file, station,
-    date text) with map-side combining, so a station with many readings a
-    day shrinks to one row per file-day before anything else; dates are
-    parsed once per such row, and a file is valid when none of its rows has
-    an unreadable date (a per-file aggregate joined back).  The final means
-    are taken per (station, day) after a shuffle on the station alone, which
-    is also the partitioning the interpolation windows need.
+    One scan of the lines does everything.  Lines of usable stations are
+    first summed per (file, station, date text) with map-side combining, so
+    a station with many readings a day shrinks to one row per file-day before
+    anything else; dates are parsed once per such row.  A file is valid when
+    none of its rows has an unreadable date: a window over the file's
+    file-day rows (at most a month of them), so no second pass over the raw
+    lines is needed.  The final means are taken per (station, day) after a
+    shuffle on the station alone, which is also the partitioning the
+    interpolation windows need.
     """
     nums = {m: to_fixed_point(F.col(m)) for m in MEASURES}
     per_file_day = (
         data_lines(lines)
+        .withColumn("station", station_dir(F.col("file_path")))
+        .join(usable, "station", "left_semi")
         .groupBy("file_path", KEY, DATE)
         .agg(
             *[F.sum(nums[m]).alias(f"{m}__s") for m in MEASURES],
@@ -79,18 +83,12 @@ def daily_means_from_lines(lines: DataFrame, usable: DataFrame) -> DataFrame:
         )
         .withColumn("_day", strict_dmy_date(F.col(DATE)))
     )
-    bad_files = per_file_day.where(F.col("_day").isNull()).select("file_path").distinct()
-    kept = (
-        per_file_day.withColumn("station", station_dir(F.col("file_path")))
-        .join(usable, "station", "left_semi")
-        .join(bad_files, "file_path", "left_anti")
-    )
+    file_has_bad = F.max(F.col("_day").isNull().cast("int")).over(Window.partitionBy("file_path"))
+    kept = per_file_day.withColumn("_bad", file_has_bad).where(F.col("_bad") == 0)
     return (
         kept.repartition(KEY)
         .groupBy(KEY, F.col("_day").alias(DATE))
-        .agg(
-            *[fixed_point_mean(F.sum(f"{m}__s"), F.sum(f"{m}__n")).alias(m) for m in MEASURES]
-        )
+        .agg(*[fixed_point_mean(F.sum(f"{m}__s"), F.sum(f"{m}__n")).alias(m) for m in MEASURES])
     )
 
 
