@@ -40,7 +40,9 @@ def to_fixed_point(text: Column, scale: int = FIXED_SCALE) -> Column:
     partitioning, and the sum stays on Spark's fast integer path.
     """
     t = F.trim(text)
-    units = t.try_cast(f"decimal(18,{scale})") * F.lit(10**scale)
+    # x * 10^scale is within a small fraction of an integer for |x| < 1e9 with at
+    # most ``scale`` decimals, so rounding it to the nearest integer is exact.
+    units = F.rint(t.try_cast("double") * F.lit(float(10**scale)))
     return F.when(t.rlike(PLAIN_NUMBER), units.try_cast("long"))
 
 

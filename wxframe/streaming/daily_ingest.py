@@ -46,7 +46,12 @@ def start_daily_ingest(lines: DataFrame, sink_dir: str, checkpoint_dir: str, tri
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_partials(batch).write.mode("overwrite").parquet(f"{sink_dir}/{PARTIALS}/batch_id={batch_id}")
+        # the batch is read twice (file validity, then sums): keep it for the second pass
+        batch.persist()
+        try:
+            batch_partials(batch).write.mode("overwrite").parquet(f"{sink_dir}/{PARTIALS}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
