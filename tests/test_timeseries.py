@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from wxframe.operators.timeseries import add_lags, centered_mean, densify_daily, interpolate_limited
+from wxframe.operators.timeseries import add_lags, centered_mean, densify_daily, fill_daily_gaps, interpolate_limited
 
 D0 = dt.date(2024, 1, 1)
 
@@ -92,3 +92,22 @@ def test_centered_mean_and_lags(spark):
     assert lagged.loc[day(4), "x_lag3"] == 1.0
     assert lagged.loc[day(1), "x_lag1"] == 0.0
     assert lagged.loc[day(0), "x_lag1"] != lagged.loc[day(0), "x_lag1"]
+
+
+def test_two_pass_gap_filling_equals_densify_then_interpolate(spark):
+    rng = __import__("numpy").random.default_rng(5)
+    rows = []
+    for k in ("A", "B", "C"):
+        present = sorted(set(int(v) for v in rng.integers(0, 60, 25)))
+        for p in present:
+            x = float(rng.normal()) if rng.random() > 0.3 else None
+            y = float(rng.normal()) if rng.random() > 0.6 else None
+            rows.append((k, day(p), x, y))
+    df = spark.createDataFrame(rows, "k string, d date, x double, y double")
+    two_pass = fill_daily_gaps(df, "k", "d", ["x", "y"]).toPandas().sort_values(["k", "d"]).reset_index(drop=True)
+    staged = interpolate_limited(densify_daily(df, "k", "d", ["x", "y"]), "k", "d", ["x", "y"])
+    staged = staged.toPandas().sort_values(["k", "d"]).reset_index(drop=True)
+    assert len(two_pass) == len(staged)
+    for col in ("x", "y"):
+        a, b = two_pass[col], staged[col]
+        assert ((a.isna() & b.isna()) | ((a - b).abs() < 1e-12)).all()

@@ -142,3 +142,59 @@ def add_rolling(
     means = [F.avg(m).over(base.rowsBetween(-w, -1)).alias(f"{m}_rmean{w}") for m in measures for w in windows]
     stds = [F.stddev_samp(m).over(base.rowsBetween(-w, -1)).alias(f"{m}_rstd{w}") for m in measures for w in windows]
     return df.select("*", *means, *stds)
+
+
+def fill_daily_gaps(
+    df: DataFrame,
+    key: str | Sequence[str],
+    date: str,
+    measures: Sequence[str],
+    limit: int = GAP_LIMIT,
+) -> DataFrame:
+    """:func:`densify_daily` followed by :func:`interpolate_limited`, in two sorted passes.
+
+    The neighbours are found on the present rows only: the last known value
+    at or before each row (ascending pass, which also finds the next present
+    day) and the first known value strictly after it (descending pass).  The
+    missing days after a present row lie before the next present row, so they
+    share that row's neighbours; they are generated afterwards with
+    ``explode`` and filled by the same rule.  One sort fewer than densifying
+    first, and the windows run over present rows instead of calendar days.
+    """
+    keys = _keys(key)
+    asc = Window.partitionBy(*keys).orderBy(F.col(date).asc())
+    desc = Window.partitionBy(*keys).orderBy(F.col(date).desc())
+    fwd = asc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = desc.rowsBetween(Window.unboundedPreceding, -1)
+    d = F.col(date)
+    neighbours = []
+    for m in measures:
+        x = F.col(m)
+        known_day = F.when(x.isNotNull(), d)
+        neighbours += [
+            F.last(known_day, ignorenulls=True).over(fwd).alias(f"_{m}_pd"),
+            F.last(x, ignorenulls=True).over(fwd).alias(f"_{m}_pv"),
+            F.last(known_day, ignorenulls=True).over(after).alias(f"_{m}_nd"),
+            F.last(x, ignorenulls=True).over(after).alias(f"_{m}_nv"),
+        ]
+    rows = df.select(*keys, d.alias("_present"), *measures, F.lead(d).over(asc).alias("_next"), *neighbours)
+    last_day = F.coalesce(F.date_sub(F.col("_next"), 1), F.col("_present"))
+    days = rows.select("*", F.explode(F.sequence(F.col("_present"), last_day)).alias(date))
+    lim = F.lit(limit)
+    cols = []
+    for m in measures:
+        own = F.when(F.col(date) == F.col("_present"), F.col(m))
+        p_day, p_val, n_day, n_val = (F.col(f"_{m}_{s}") for s in ("pd", "pv", "nd", "nv"))
+        dp = F.datediff(F.col(date), p_day)
+        dn = F.datediff(n_day, F.col(date))
+        filled = (
+            F.when(own.isNotNull(), own)
+            .when(
+                p_day.isNotNull() & n_day.isNotNull() & ((dp <= lim) | (dn <= lim)),
+                p_val + (n_val - p_val) * dp / (dp + dn),
+            )
+            .when(p_day.isNotNull() & n_day.isNull() & (dp <= lim), p_val)
+            .when(p_day.isNull() & n_day.isNotNull() & (dn <= lim), n_val)
+        )
+        cols.append(filled.alias(m))
+    return days.select(*keys, date, *cols)

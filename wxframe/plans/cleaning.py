@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wxframe.config import MEASURES
 from wxframe.functions.scalars import fixed_point_mean, strict_dmy_date, to_fixed_point, to_number
-from wxframe.operators.timeseries import centered_mean, densify_daily, interpolate_limited, round_and_clip
+from wxframe.operators.timeseries import centered_mean, fill_daily_gaps, round_and_clip
 from wxframe.plans.catalog import station_catalog, usable_stations
 from wxframe.sources.station_files import data_lines, file_status, station_dir
 
@@ -101,8 +101,7 @@ def clean_daily_series(lines: DataFrame, catalog: DataFrame | None = None) -> Da
     """
     cat = catalog if catalog is not None else station_catalog(lines)
     daily = daily_means_from_lines(lines, usable_stations(cat))
-    dense = densify_daily(daily, KEY, DATE, MEASURES)
-    filled = interpolate_limited(dense, KEY, DATE, MEASURES)
+    filled = fill_daily_gaps(daily, KEY, DATE, MEASURES)
     return round_and_clip(filled, MEASURES).select(KEY, DATE, *MEASURES)
 
 
@@ -117,8 +116,7 @@ def clean_from_combined(combined: DataFrame) -> DataFrame:
         combined.groupBy(KEY, DATE)
         .agg(*[fixed_point_mean(F.sum(nums[m]), F.count(nums[m])).alias(m) for m in MEASURES])
     )
-    dense = densify_daily(daily, KEY, DATE, MEASURES)
-    filled = interpolate_limited(dense, KEY, DATE, MEASURES)
+    filled = fill_daily_gaps(daily, KEY, DATE, MEASURES)
     return round_and_clip(filled, MEASURES).select(KEY, DATE, *MEASURES)
 
 
