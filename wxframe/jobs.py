@@ -65,6 +65,10 @@ def missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cleaning.missing_profile(before, _cleaning.clean_daily_series(lines))
 
 
+def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cleaning.gap_report(clean_daily_series(spark, tables_dir))
+
+
 def impute_skip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cleaning.impute_skip_report(clean_daily_series(spark, tables_dir))
 

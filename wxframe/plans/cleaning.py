@@ -332,3 +332,37 @@ def _smooth(m: str) -> str:
 CENTERED_SMOOTH_SQL = (
     "WITH " + _CLEAN_CTES + "\nSELECT station_name, obs_date, " + ", ".join(_smooth(m) for m in MEASURES) + " FROM clean"
 )
+
+
+def gap_report(clean: DataFrame) -> DataFrame:
+    """Runs of consecutive days on which a measure is still missing after cleaning.
+
+    One row per station, measure and run: first and last day and its length
+    in days.  These are the gaps longer than interpolation reaches (or a
+    measure the station never reports), i.e. what model imputation or the
+    feature masks must deal with.  Runs are found with the classic
+    date-minus-row-number grouping inside each (station, measure), so no
+    station is ever collected in one place.
+    """
+    pairs = ", ".join(f"'{m}', `{m}` IS NULL" for m in MEASURES)
+    long = clean.selectExpr(KEY, DATE, f"stack({len(MEASURES)}, {pairs}) AS (measure, missing)").where("missing")
+    w = Window.partitionBy(KEY, "measure").orderBy(DATE)
+    grouped = long.withColumn("_run", F.date_sub(F.col(DATE), F.row_number().over(w).cast("int")))
+    return grouped.groupBy(KEY, "measure", "_run").agg(
+        F.min(DATE).alias("first_day"), F.max(DATE).alias("last_day"), F.count(F.lit(1)).cast("bigint").alias("days")
+    ).drop("_run")
+
+
+GAP_REPORT_SQL = (
+    "WITH "
+    + _CLEAN_CTES
+    + ",\nlong AS ("
+    + " UNION ALL ".join(f"SELECT station_name, obs_date, '{m}' AS measure FROM clean WHERE {m} IS NULL" for m in MEASURES)
+    + """),
+runs AS (
+    SELECT *, obs_date - CAST(row_number() OVER (PARTITION BY station_name, measure ORDER BY obs_date) AS INTEGER) AS run
+    FROM long
+)
+SELECT station_name, measure, min(obs_date) AS first_day, max(obs_date) AS last_day, CAST(count(*) AS BIGINT) AS days
+FROM runs GROUP BY station_name, measure, run"""
+)
