@@ -84,6 +84,10 @@ def month_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _serving.month_measures(_monthly(spark, tables_dir))
 
 
+def monthly_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _serving.monthly_climatology(_monthly(spark, tables_dir))
+
+
 def monthly_series(spark: SparkSession, tables_dir: str, station_id: int = 1, year: int | None = 2024) -> DataFrame:
     return _serving.monthly_series(_monthly(spark, tables_dir), station_id, year)
 

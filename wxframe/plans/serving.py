@@ -253,3 +253,22 @@ def dashboard_payload(report: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct(*month_cols))).alias("monthly"),
         F.first(F.struct(*SUMMARY_COLUMNS)).alias("summary"),
     )
+
+
+def monthly_climatology(monthly: DataFrame) -> DataFrame:
+    """Long-term normals per station and calendar month from the served monthly rows.
+
+    Means over the years of each month's mean maximum and minimum temperature,
+    rain total, humidity and wind (nulls skipped), rounded to two decimals,
+    with the number of years that month was served.  A dashboard compares a
+    selected year against these normals.
+    """
+    return monthly.groupBy("station_id", F.col("month").cast("int").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("years"),
+        round_half_even(F.avg("avg_max_temp_c")).alias("normal_max_temp_c"),
+        round_half_even(F.avg("avg_min_temp_c")).alias("normal_min_temp_c"),
+        round_half_even(F.avg("total_rain_mm")).alias("normal_rain_mm"),
+        round_half_even(F.avg("avg_min_humidity_pct")).alias("normal_min_humidity_pct"),
+        round_half_even(F.avg("avg_max_humidity_pct")).alias("normal_max_humidity_pct"),
+        round_half_even(F.avg("avg_wind_speed_ms")).alias("normal_wind_speed_ms"),
+    )
