@@ -21,6 +21,7 @@ def _line(path, no, name, date, rain, tmax, at):
 
 
 def _arrivals():
+    # made-up station file lines for the test, in three deliveries
     t = dt.datetime(2024, 3, 1)
     a1 = "tables/st_a/st_a-202401.csv"
     a2 = "tables/st_a/st_a-202402.csv"

@@ -106,6 +106,7 @@ def test_daily_upsert_replaces_and_is_idempotent(spark):
 
 
 def test_alert_expiry_text(spark):
+    # made-up alerts for the test
     now = dt.datetime(2026, 6, 1)
     rows = [
         (1, now - dt.timedelta(minutes=1)),

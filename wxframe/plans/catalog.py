@@ -1,6 +1,6 @@
 """Station catalogue: which months each station delivered and whether it is usable.
 
-A station is judged from the file names alone: the directory names the
+A station is assessed from the file names alone: the directory names the
 station and the ``-YYYYMM.csv`` suffix names the month.
 """
 
@@ -54,7 +54,7 @@ def catalog_from_months(
     min_months: int = MIN_MONTHS,
     min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
-    """Judge each station from its distinct months (station, full_path, month).
+    """Assess each station from its distinct months (station, full_path, month).
 
     The gap window runs over one station's months, a table of at most a few
     hundred rows per station, never over its data lines.
@@ -115,7 +115,7 @@ def rank_coverage(catalog: DataFrame) -> DataFrame:
 
 
 def usable_stations(catalog: DataFrame) -> DataFrame:
-    """Station directories judged usable (issue 'No')."""
+    """Station directories assessed usable (issue 'No')."""
     return catalog.where(F.col("issue") == "No").select("station")
 
 

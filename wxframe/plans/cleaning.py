@@ -179,12 +179,12 @@ raw_months AS (
 mi AS (
     SELECT station, month, year(month) * 12 + month(month) - 1 AS m FROM raw_months WHERE month IS NOT NULL
 ),
-judged AS (
+assessed AS (
     SELECT station, max(month) AS last_m, count(*) AS avail, max(m) - min(m) + 1 AS total
     FROM mi GROUP BY station
 ),
 usable_dirs AS (
-    SELECT station FROM judged
+    SELECT station FROM assessed
     WHERE month(last_m) = 10 AND avail >= 60 AND 100.0 * avail / total >= 80
 ),
 data_lines AS (

@@ -25,7 +25,7 @@ agg AS (
            CAST(coalesce(max(gap), 0) AS INTEGER) AS largest_gap
     FROM gaps GROUP BY station
 ),
-judged AS (
+assessed AS (
     SELECT *,
         CAST((year(last_m) * 12 + month(last_m)) - (year(first_m) * 12 + month(first_m)) + 1 AS INTEGER) AS total_months
     FROM agg
@@ -41,4 +41,4 @@ SELECT station, full_path,
             WHEN months_available < 60 THEN 'Not enough data'
             WHEN 100.0 * months_available / total_months < 80 THEN 'Coverage'
             ELSE 'No' END AS issue
-FROM judged
+FROM assessed

@@ -2,7 +2,7 @@
 
 Lines arrive file by file in arrival order; a station file always arrives
 whole, so it is never split across micro-batches and each micro-batch can
-judge its own files.  A micro-batch drops footers and every line of a file
+assess its own files.  A micro-batch drops footers and every line of a file
 with an unreadable date, converts the measures to numbers and reduces its
 lines to per-(station, day) sums and counts.  Those partial sums are written
 under the micro-batch id, replacing any earlier attempt of the same batch,

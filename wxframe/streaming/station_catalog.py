@@ -4,7 +4,7 @@ The stream of station lines is reduced to distinct (station, folder, month)
 rows with streaming de-duplication; its state holds one entry per station
 month, a few hundred per station, never the lines.  The rows go to a Parquet
 file sink, whose commit log makes the output exactly-once across restarts.
-The catalogue is judged from those rows whenever it is read, so late or
+The catalogue is assessed from those rows whenever it is read, so late or
 out-of-order months are taken into account as soon as they arrive.
 """
 
@@ -41,5 +41,5 @@ def read_station_catalog(
     min_months: int = MIN_MONTHS,
     min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
-    """The current catalogue judged from the collected station months."""
+    """The current catalogue assessed from the collected station months."""
     return catalog_from_months(spark.read.parquet(sink_dir), as_of_month, min_months, min_coverage)
