@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wxframe.config import AS_OF_MONTH, MIN_COVERAGE, MIN_MONTHS
 from wxframe.functions.scalars import month_index
 from wxframe.operators.ranking import global_row_number
+from wxframe.operators.scalar import one_row
 from wxframe.sources.station_files import file_month, parent_path, station_dir
 
 ISSUE_CLASSES = ["No", "Station Stopped", "Not enough data", "Coverage"]
@@ -122,18 +123,16 @@ def usable_stations(catalog: DataFrame) -> DataFrame:
 def issue_shares(catalog: DataFrame) -> DataFrame:
     """Stations per issue class and their share of all stations, all four classes.
 
-    The catalogue has one row per station; it is reduced to at most four
-    counts before the (four-row) total is taken.
+    The catalogue is reduced to at most four counts; the total is a scalar
+    subquery over the catalogue.
     """
     classes = catalog.sparkSession.createDataFrame([(c,) for c in ISSUE_CLASSES], "issue string")
     counts = catalog.groupBy("issue").agg(F.count(F.lit(1)).alias("n"))
-    per_class = classes.join(counts, "issue", "left").withColumn("stations", F.coalesce("n", F.lit(0)).cast("bigint"))
-    total = F.sum("stations").over(Window.partitionBy(F.lit(1))).cast("bigint")
+    total = one_row(catalog.agg(F.count(F.lit(1)).alias("total")))["total"]
+    per_class = classes.join(counts, "issue", "left").select(
+        "issue", F.coalesce("n", F.lit(0)).cast("bigint").alias("stations"), total.cast("bigint").alias("total")
+    )
     return per_class.select(
-        "issue",
-        "stations",
-        total.alias("total"),
-    ).select(
         "issue",
         "stations",
         "total",
