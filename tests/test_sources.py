@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from wxframe.plans.catalog import station_catalog
+from wxframe.plans.catalog import catalog_from_months, station_catalog, station_months_from_files
 from wxframe.plans.cleaning import combine_station_files
 from wxframe.sources.site_list import read_text_lines, site_list, station_list
 from wxframe.sources.station_files import bad_file_report, read_station_files
@@ -40,6 +40,8 @@ def test_station_files_round_trip(spark, scratch):
     assert cat["station_b"].months_available == 2 and cat["station_b"].largest_gap == 0
     combined = combine_station_files(lines, station_catalog(lines, as_of_month=1, min_months=1, min_coverage=0))
     assert combined.count() == 2
+    listed = catalog_from_months(station_months_from_files(spark, f"{root}/*/*.csv"), 1, 1, 0)
+    assert sorted(listed.collect()) == sorted(station_catalog(lines, as_of_month=1, min_months=1, min_coverage=0).collect())
 
 
 SITE_TEXT = """Site list (made up for the test)

@@ -49,6 +49,17 @@ def station_months(lines: DataFrame) -> DataFrame:
     )
 
 
+def station_months_from_files(spark, paths: str | list[str]) -> DataFrame:
+    """Distinct (station, full_path, month) from a listing of station files.
+
+    Only the file paths are read (the ``binaryFile`` source prunes the file
+    content when it is not selected), so cataloguing an archive costs a
+    listing, not a scan.
+    """
+    files = spark.read.format("binaryFile").load(paths).select(F.col("path").alias("file_path"))
+    return station_months(files)
+
+
 def catalog_from_months(
     months: DataFrame,
     as_of_month: int = AS_OF_MONTH,
