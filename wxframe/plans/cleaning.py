@@ -39,8 +39,19 @@ def combine_station_files(lines: DataFrame, catalog: DataFrame | None = None) ->
 
     Footers are dropped and an invalid file contributes no line; repeated
     lines are kept.  Pan evaporation and solar radiation are not carried.
+    Lines are filtered against the small sides only: the usable stations
+    (one row per station) and the files with a bad line (few), never against
+    the list of all files, so the lines themselves are not shuffled when
+    those sides fit a broadcast.
     """
-    kept = data_lines(lines).join(valid_files(lines, catalog), "file_path", "left_semi")
+    cat = catalog if catalog is not None else station_catalog(lines)
+    bad = file_status(lines).where(F.col("bad_lines") > 0).select("file_path")
+    kept = (
+        data_lines(lines)
+        .withColumn("station", station_dir(F.col("file_path")))
+        .join(usable_stations(cat), "station", "left_semi")
+        .join(bad, "file_path", "left_anti")
+    )
     return kept.select(
         "station_name",
         strict_dmy_date(F.col("obs_date")).alias("obs_date"),
