@@ -18,22 +18,6 @@ from wxframe.sources.station_files import data_lines, file_status, station_dir
 KEY, DATE = "station_name", "obs_date"
 
 
-def valid_files(lines: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """File paths of usable stations whose data lines all carry real dates.
-
-    Both inputs are per-file and per-station aggregates; the joins between
-    them are small, and adaptive execution broadcasts whichever side turns
-    out small at run time.
-    """
-    cat = catalog if catalog is not None else station_catalog(lines)
-    return (
-        file_status(lines)
-        .where(F.col("bad_lines") == 0)
-        .join(usable_stations(cat), "station", "left_semi")
-        .select("file_path")
-    )
-
-
 def combine_station_files(lines: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Data lines of valid files of usable stations, measures still as text.
 
@@ -59,11 +43,6 @@ def combine_station_files(lines: DataFrame, catalog: DataFrame | None = None) ->
     )
 
 
-def skipped_files(lines: DataFrame) -> DataFrame:
-    """Files left out of the combined table because a line has an unreadable date."""
-    return file_status(lines).where(F.col("bad_lines") > 0).select("file_path", "station", "bad_lines")
-
-
 def numeric_measures(combined: DataFrame) -> DataFrame:
     """Combined rows with every measure converted by :func:`to_number`."""
     return combined.select(KEY, DATE, *[to_number(F.col(m)).alias(m) for m in MEASURES])
