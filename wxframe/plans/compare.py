@@ -56,9 +56,10 @@ def common_years(city_map: DataFrame, daily: DataFrame, registry: DataFrame) ->
     The pairs come from the fixed city table; the daily data only contributes
     its distinct (station, year) rows.
     """
-    cy = _registered_cities(city_map, registry).select("city_key", "station_id").join(
-        station_years(daily), "station_id"
-    )
+    cities = _registered_cities(city_map, registry).select("city_key", "station_id")
+    # years only of the cities' stations: the daily table is filtered before the distinct
+    own = daily.join(cities.select("station_id"), "station_id", "left_semi")
+    cy = cities.join(station_years(own), "station_id")
     a = cy.select(F.col("city_key").alias("city1_key"), "year")
     b = cy.select(F.col("city_key").alias("city2_key"), "year")
     pairs = a.join(b, "year").where(F.col("city1_key") < F.col("city2_key"))
@@ -176,7 +177,9 @@ def compare_winner(report: DataFrame) -> DataFrame:
 def map_layer_scores(city_map: DataFrame, daily: DataFrame, year: int) -> DataFrame:
     """Per city and map layer: the yearly mean (whole number) and its colour-scale position."""
     cities = supported_cities(city_map).select("city_key", "station_id")
-    monthly = served_monthly(daily.where(F.year("obs_date") == F.lit(year)))
+    # only the cities' stations and the one year are aggregated
+    own = daily.where(F.year("obs_date") == F.lit(year)).join(cities.select("station_id"), "station_id", "left_semi")
+    monthly = served_monthly(own)
     display = month_measures(monthly)
     means = display.groupBy("station_id").agg(*[F.avg(col).alias(layer) for layer, col, _, _ in MAP_LAYERS])
     per_city = cities.join(means, "station_id", "left")
