@@ -61,3 +61,22 @@ def test_model_impute_fills_observed_measures_only(spark):
     assert out[MEASURES[2]].notna().all()
     assert out[out.station_name == "B"][MEASURES[4]].isna().all()
     assert out[out.station_name == "A"][MEASURES[4]].notna().all()
+
+
+def test_heat_alerts_job_matches_sql_apart_from_ids(spark, data_dir):
+    from tests.compare import compare, duck
+    from wxframe import jobs
+    from wxframe.plans import sql_text
+
+    folder = str(data_dir / "sf0.01")
+    got = jobs.heat_alerts(spark, folder).drop("alert_id").toPandas()
+    assert len(got) > 0
+    want = duck(
+        folder,
+        f"""SELECT station_id, 'heatwave' AS alert_type, 'severe' AS severity,
+                   'Maximum temperature predicted to exceed 40°C' AS message,
+                   TIMESTAMP '2026-01-14 06:00:00' AS start_time, CAST(NULL AS TIMESTAMP) AS end_time, TRUE AS is_active
+            FROM ({sql_text("load_forecasts")}) f
+            WHERE forecast_date = DATE '2026-01-15' AND pred_max_temp_c > 40""",
+    )
+    assert compare(got, want) == []
