@@ -25,7 +25,10 @@ def forecast_pairs(
     forecasts: DataFrame, clean: DataFrame, measures: Sequence[str] = FORECAST_MEASURES, require_baseline: bool = True
 ) -> DataFrame:
     """Long table (station_name, forecast_day, measure, p, a, b) of complete pairs."""
-    fc = forecasts.select("station_name", "last_known_date", "forecast_date", "forecast_day", *measures).distinct()
+    # a run delivered twice repeats its rows exactly: one row per (station, run, day) is kept
+    fc = forecasts.dropDuplicates(["station_id", "generated_at", "forecast_day"]).select(
+        "station_name", "last_known_date", "forecast_date", "forecast_day", *measures
+    )
     obs = clean.select("station_name", "obs_date", *measures)
     actual = obs.select(
         "station_name", F.col("obs_date").alias("forecast_date"), *[F.col(m).alias(f"{m}__a") for m in measures]
