@@ -327,6 +327,12 @@ def upsert_daily_weather(spark: SparkSession, tables_dir: str, load_time: dt.dat
     return _stations.upsert_daily_weather(_t(spark, tables_dir, "daily_loaded"), _clean(spark, tables_dir), ids, load_time)
 
 
+def unmapped_daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows per station name left out of the daily load because the name has no station id."""
+    ids = _stations.name_to_id(load_station_registry(spark, tables_dir))
+    return _stations.unmapped_rows(_clean(spark, tables_dir), ids)
+
+
 def monthly_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = _stations.name_to_id(load_station_registry(spark, tables_dir))
     return _stations.monthly_aggregates(_clean(spark, tables_dir), ids)

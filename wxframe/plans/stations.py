@@ -152,7 +152,11 @@ def map_station_ids(clean: DataFrame, ids: DataFrame) -> DataFrame:
 
 def unmapped_rows(clean: DataFrame, ids: DataFrame) -> DataFrame:
     """Count of clean rows per station name that has no id (they are not loaded)."""
-    return clean.join(ids, "station_name", "left_anti").groupBy("station_name").agg(F.count(F.lit(1)).alias("rows"))
+    return (
+        clean.join(ids, "station_name", "left_anti")
+        .groupBy("station_name")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    )
 
 
 def upsert_daily_weather(existing: DataFrame, clean: DataFrame, ids: DataFrame, load_time: dt.datetime) -> DataFrame:
@@ -288,6 +292,12 @@ def _loaded_ctes() -> str:
 mapped AS (SELECT r.station_id, k.* FROM clean k JOIN registry r ON r.station_name = k.station_name)"""
 
 
+UNMAPPED_DAILY_ROWS_SQL = _sql(
+    _loaded_ctes(),
+    """SELECT station_name, CAST(count(*) AS BIGINT) AS rows FROM clean
+WHERE station_name NOT IN (SELECT station_name FROM registry) GROUP BY station_name""",
+)
+
 UPSERT_DAILY_WEATHER_SQL = _sql(
     _loaded_ctes()
     + """,
