@@ -5,11 +5,13 @@ Every job takes the session and the folder and covers the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.llm import exact_duplicates as exact
-from wxframe.llm import hash_tree, near_duplicates as near, quality_ranking, site_lines, url_rules
+from wxframe.llm import hash_tree, near_duplicates as near, quality_ranking, site_lines, url_rules, word_bpe
 from wxframe.sources.tables import read_table
 
 # Labelled documents whose checksum has this remainder are kept for testing the quality scores.
@@ -59,3 +61,20 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of equal texts among all documents, with the SHA-256 of each text."""
     digest = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
     return exact.exact_duplicates(read_table(spark, tables_dir, "documents"), text_sha256=digest)
+
+
+def word_vocabulary() -> str:
+    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded and decoded again: token count, and SHA-256 of the packed ids and the decoded text."""
+    docs = read_table(spark, tables_dir, "documents")
+    encoder = word_bpe.WordEncoder(docs, word_vocabulary())
+    return encoder.decode(encoder.encode(docs, "doc_id")).select(
+        "doc_id",
+        word_bpe.token_count(F.col("ids")).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

@@ -7,8 +7,11 @@ alone, so hashes from different tasks and runs agree.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 
@@ -21,6 +24,18 @@ _BASE = 0x9E3779B97F4A7C15
 _CHUNK = 1 << 20
 
 
+def small_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``size`` bytes of ``column``; a longer value comes alone, whole."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False))
+        row = 0
+        while row < len(batch):
+            done = ends[row - 1] if row else 0
+            after = max(row + 1, int(np.searchsorted(ends, done + size, "right")))
+            yield batch.slice(row, after - row)
+            row = after
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers (a one-to-one map)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
