@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.llm import exact_duplicates as exact
-from wxframe.llm import hash_tree, near_duplicates as near, quality_ranking, site_lines, url_rules, word_bpe
+from wxframe.llm import hash_tree, near_duplicates as near, quality_ranking, site_lines, suffix_tree, url_rules, word_bpe
 from wxframe.sources.tables import read_table
 
 # Labelled documents whose checksum has this remainder are kept for testing the quality scores.
 QUALITY_FOLDS, QUALITY_HELD_OUT = 4, 2
+# Documents whose checksum has this remainder are scored without being learned from.
+LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 5, 1
 SHARDS = 8
 
 
@@ -78,3 +80,11 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document by single tokens and by the suffix tree."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = _fold(LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT
+    scores = suffix_tree.score_texts(docs, docs.where(~F.coalesce(held_out, F.lit(False))))
+    return scores.withColumn("held_out", held_out)

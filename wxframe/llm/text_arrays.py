@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 SHINGLE_WORDS = 5
 
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_LOWER = np.arange(256)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 # a fixed random number for each byte, the same for a letter in either case
-_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)[LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _CHUNK = 1 << 20
 
@@ -63,8 +63,8 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the index of each text's first word (one more entry at the end)."""
+def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, where each word starts and ends in them, and the index of each text's first word (one more entry at the end)."""
     data, texts_at = _bytes(texts)
     solid = np.concatenate([[False], ~_WHITE[data], [False]])
     inner = texts_at[(texts_at > 0) & (texts_at < len(data))]
@@ -72,6 +72,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     cut[inner] = True
     starts = np.flatnonzero(solid[1:] & (~solid[:-1] | cut))
     ends = np.flatnonzero(solid[:-1] & (~solid[1:] | cut))
+    return data, starts, ends, np.searchsorted(starts, texts_at)
+
+
+def hashes_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each word ``data[start:end]``."""
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
@@ -83,7 +88,13 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         np.cumsum(_CODES[data[low : low + size]] * up[:size], out=sums[1:])
         out[i:j] = (sums[ends[i:j] - low] - sums[starts[i:j] - low]) * down[starts[i:j] - low]
         i = j
-    return mix(out), np.searchsorted(starts, texts_at)
+    return mix(out)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the index of each text's first word (one more entry at the end)."""
+    data, starts, ends, first = word_spans(texts)
+    return hashes_of(data, starts, ends), first
 
 
 def shingle_set(words: np.ndarray) -> np.ndarray:
