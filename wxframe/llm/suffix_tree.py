@@ -27,8 +27,8 @@ from wxframe.llm.frequent import most_frequent
 from wxframe.llm.text_arrays import LOWER, hashes_of, small_slices, word_spans
 from wxframe.session import materialize
 
-DEPTH = 5
-MIN_SHARE = 2e-5
+DEPTH = 6
+MIN_SHARE = 2e-6
 # Weight, in observations, of the shorter context's distribution.
 PRIOR = 4.0
 # Words whose counts are sent to every task; those of all others are joined.
@@ -151,12 +151,12 @@ class SuffixTree:
         states = np.zeros(len(bounds), np.int64)
         for low, high, state in spans:  # from short to long, so the longest context stands
             states[np.searchsorted(bounds, low) : np.searchsorted(bounds, high)] = state
-        return SuffixTree(bounds.astype(np.uint64), states, np.log10(np.array(rows)))
+        return SuffixTree(bounds.astype(np.uint64), states, np.log10(np.array(rows)).astype(np.float32))
 
     def score(self, symbols: np.ndarray, feeds: np.ndarray) -> np.ndarray:
         """log10 probability of each text."""
         state = self.states[np.searchsorted(self.bounds, _contexts(symbols, feeds), "right") - 1]
-        return np.add.reduceat(self.log10[state, symbols], np.concatenate([[0], feeds[:-1] + 1]))
+        return np.add.reduceat(self.log10[state, symbols].astype(np.float64), np.concatenate([[0], feeds[:-1] + 1]))
 
 
 def _fit_tree(windows: DataFrame) -> SuffixTree:
