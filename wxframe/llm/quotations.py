@@ -2,10 +2,10 @@
 
 Mail and forum archives often lack reply headers, but replies quote what they
 answer: lines marked ``>``, once more for every earlier quotation.  The marks
-are parsed into passages of equal depth, each passage is hashed after
-normalising case and blanks (so re-wrapped quotations still match), and the
-hashes are joined to the paragraphs that messages wrote themselves.  The
-shallowest quotation found names the message that was answered.
+are parsed into passages of equal depth.  Each passage is hashed after
+normalising case, blanks and line breaks, so a re-wrapped quotation still
+matches, and the hashes are joined to the paragraphs that messages wrote
+themselves.  The shallowest passage found names the message that was answered.
 """
 
 from __future__ import annotations
@@ -18,32 +18,32 @@ from wxframe.session import materialize
 
 # One or more ">" with blanks between them, and one blank before the text.
 _MARKS = r"^(?:[ \t]*>)+[ \t]?"
-# "On Monday Ann wrote:" and the like, just above a quotation.
-_ATTRIBUTION = r"(?i)^.{0,200}\b(?:wrote|writes|schrieb|écrit|escribió)\s?:\s*$"
+# "On Monday Ann wrote:" and the like, above a quotation.
+_ATTRIBUTION = r"(?i)^.{0,200}\b(?:wrote|schrieb|écrit|escribió)\s*:\s*$"
 
 
-def _lines(text: Column) -> Column:
-    """Lines as (depth, words); lines of a quotation lose their marks."""
+def _normal(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
-    def parsed(line: Column) -> Column:
-        marks = F.regexp_extract(line, _MARKS, 0)
-        return F.struct(
-            F.length(F.regexp_replace(marks, "[^>]", "")).alias("depth"),
-            F.substring(line, F.length(marks) + 1, F.length(line)).alias("words"),
-        )
-
-    return F.transform(F.split(text, r"\r?\n", -1), parsed)
 
+def parse_passages(text: Column) -> Column:
+    """The paragraphs of a message in order, as an array of (depth, text).
 
-def _passages(lines: Column) -> Column:
-    """Runs of lines between changes of depth and blank lines, as (depth, text)."""
-    tagged = F.transform(lines, lambda x, i: F.concat(F.when(F.trim(x["words"]) == "", "\0").otherwise(F.concat(x["depth"].cast("string"), F.lit("\1"), x["words"]))))
-    runs = F.filter(F.split(F.array_join(tagged, "\n"), "(?:^|\n)\0(?:\n\0)*(?:\n|$)"), lambda run: run != "")
-    # within a run a line of another depth starts the next passage
-    marked = F.flatten(F.transform(runs, lambda run: F.split(run, "\n(?!([0-9]+)\1)")))
-    return marked
+    A paragraph ends at a blank line and where the depth of quotation changes;
+    depth 0 is what the author wrote.  Attribution lines are left out.
+    """
 
-
-def normal_hash(passage: Column) -> Column:
-    """The same number for passages that differ in case, blanks and line breaks only."""
-    return F.xxhash64(F.trim(F.regexp_replace(F.lower(passage), r"\s+", " ")))
+    def parsed(line: Column) -> Column:
+        marks = F.regexp_extract(line, _MARKS, 0)
+        depth = F.length(F.regexp_replace(marks, "[^>]", ""))
+        return F.struct(depth.alias("depth"), F.substring(line, F.length(marks) + 1, F.length(line)).alias("text"))
+
+    lines = F.transform(F.split(text, r"\r?\n", -1), parsed)
+    lines = F.filter(lines, lambda x: ~((x["depth"] == 0) & x["text"].rlike(_ATTRIBUTION)))
+    # each line is written with its depth in front, so that breaks between paragraphs can be found by pattern
+    written = F.array_join(F.transform(lines, lambda x: F.when(F.trim(x["text"]) == "", "").otherwise(F.concat_ws(":", x["depth"], x["text"]))), "\n")
+    paragraphs = F.split(written, r"\n\n+|\n(?=([0-9]+):)(?<!(?:^|\n)\1:[^\n]{0,9999}\n)")
+    return F.transform(
+        F.filter(paragraphs, lambda p: F.trim(p) != ""),
+        lambda p: F.struct(F.substring_index(p, ":", 1).cast("int").alias("depth"), F.regexp_replace(p, r"(?m)^[0-9]+:", "").alias("text")),
+    )
