@@ -12,7 +12,9 @@ Texts with equal shingle sets are handled as one.  A group of near copies would
 share most keys, so pairs are formed in two steps: first each text is compared
 with the one text that it shares most keys with, among the smallest doc_id of
 each key; then only texts that share a key but are not connected yet are paired.
-Every link is confirmed on the full shingle sets.
+Shingles that no other of these texts has can't be shared, so a text with too
+many of them is not paired with texts of its size.  Every link is confirmed on
+the full shingle sets.
 """
 
 from __future__ import annotations
@@ -74,6 +76,23 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(100 * shared >= MIN_SIMILARITY_PCT * union))
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in (batch.slice(i, 200) for i in range(0, len(batch), 200)):
+            words, first = word_hashes(part["text"])
+            sets = [shingle_set(words[a:b]) for a, b in zip(first[:-1], first[1:])]
+            owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            shingle = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(owner)), pa.array(shingle)], ["doc_id", "shingle"])
+
+
+def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents whose doc_id is among ``ids``, and a few more."""
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS))
+    needed = ids.select(bucket.alias("bucket")).distinct()
+    return docs.select("doc_id", "text").withColumn("bucket", bucket).join(F.broadcast(needed), "bucket", "left_semi").drop("bucket")
+
+
 def _confirmed(pairs: DataFrame, marks: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) within the signature distance whose full shingle sets are similar enough."""
     spark = docs.sparkSession
@@ -86,9 +105,7 @@ def _confirmed(pairs: DataFrame, marks: DataFrame, docs: DataFrame) -> DataFrame
         .select("a", "b")
     )
     pairs = materialize(pairs, spark, "candidate-pairs")
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS))
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).select(bucket.alias("bucket")).distinct()
-    texts = docs.select("doc_id", "text").withColumn("bucket", bucket).join(F.broadcast(needed), "bucket", "left_semi")
+    texts = _texts_of(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), docs)
     return (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -110,9 +127,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     sets = ["n_shingles", "set_sum", "set_xor"]
     usable = marks.where("n_shingles > 0 and doc_id is not null")
-    firsts = usable.groupBy(*sets).agg(F.min("doc_id").alias("first"))
+    firsts = materialize(usable.groupBy(*sets).agg(F.min("doc_id").alias("first")), spark, "first-copies")
     distinct = materialize(
-        usable.join(firsts, [*sets]).where("doc_id = first").select("doc_id", "signature").dropDuplicates(["doc_id"]), spark, "distinct-sets"
+        usable.join(firsts, [*sets]).where("doc_id = first").select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"]), spark, "distinct-sets"
     )
 
     width = SYMBOLS // CHUNKS
@@ -135,8 +152,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     grouped = materialize(grouped.join(mixed, "key"), spark, "open-keys")
-    other = grouped.select("key", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    rest = grouped.withColumnRenamed("doc_id", "a").join(other, "key").where("component < other").select("a", "b").distinct()
+    texts = _texts_of(grouped.select("doc_id"), docs).join(grouped.select("doc_id").distinct(), "doc_id", "left_semi")
+    owners = texts.mapInArrow(_shingles, "doc_id long, shingle long").groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    own = owners.where("doc_id = last").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+    sizes = distinct.select("doc_id", "n_shingles").join(own, "doc_id", "left").select("doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common"))
+    grouped = materialize(grouped.join(sizes, "doc_id"), spark, "open-sizes")
+    other = grouped.select("key", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "n_shingles", "common")])
+    # an intersection is no larger than what either text has in common with any other
+    possible = F.least("common", "other_common") * (100 + MIN_SIMILARITY_PCT) >= (F.col("n_shingles") + F.col("other_n_shingles")) * MIN_SIMILARITY_PCT
+    rest = grouped.join(other, "key").where((F.col("component") < F.col("other_component")) & possible)
+    rest = rest.select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct()
     links = links.union(_confirmed(rest, distinct, docs))
 
     components = connected_components(links).withColumnRenamed("node", "first")
