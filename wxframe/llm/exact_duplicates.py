@@ -49,7 +49,9 @@ def exact_duplicates(docs: DataFrame, **carry: Column) -> DataFrame:
     )
     keyed = materialize(keyed, docs.sparkSession, "text-keys")
 
+    # written first, so that the rows of a very large group can be split when they are joined
     groups = keyed.groupBy("key").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
+    groups = materialize(groups, docs.sparkSession, "text-groups")
     alone = F.col("group_size").isNull()
     keep_id = F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id"))
     return keyed.join(groups, "key", "left").select(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.llm import exact_duplicates as exact
-from wxframe.llm import hash_tree, near_duplicates as near, quality_ranking, site_lines, suffix_tree, url_rules, word_bpe
+from wxframe.llm import benchmark_leaks, hash_tree, near_duplicates as near, quality_ranking, site_lines, suffix_tree, url_rules, word_bpe
 from wxframe.sources.tables import read_table
 
 # Labelled documents whose checksum has this remainder are kept for testing the quality scores.
@@ -25,6 +25,11 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def benchmark_leak_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, also with some words changed."""
+    return benchmark_leaks.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def site_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines that are boilerplate of their source."""
     return site_lines.drop_site_boilerplate(read_table(spark, tables_dir, "documents"))

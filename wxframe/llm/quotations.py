@@ -2,10 +2,10 @@
 
 Mail and forum archives often lack reply headers, but replies quote what they
 answer: lines marked ``>``, once more for every earlier quotation.  The marks
-are parsed into passages of equal depth.  Each passage is hashed after
+are parsed into paragraphs of equal depth.  Each paragraph is hashed after
 normalising case, blanks and line breaks, so a re-wrapped quotation still
 matches, and the hashes are joined to the paragraphs that messages wrote
-themselves.  The shallowest passage found names the message that was answered.
+themselves.  The shallowest quotation found names the message that was answered.
 """
 
 from __future__ import annotations
@@ -20,13 +20,10 @@ from wxframe.session import materialize
 _MARKS = r"^(?:[ \t]*>)+[ \t]?"
 # "On Monday Ann wrote:" and the like, above a quotation.
 _ATTRIBUTION = r"(?i)^.{0,200}\b(?:wrote|schrieb|écrit|escribió)\s*:\s*$"
+_LINE = "struct<depth:int,text:string>"
 
 
-def _normal(text: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
-
-
-def parse_passages(text: Column) -> Column:
+def parse_quotations(text: Column) -> Column:
     """The paragraphs of a message in order, as an array of (depth, text).
 
     A paragraph ends at a blank line and where the depth of quotation changes;
@@ -38,12 +35,83 @@ def parse_passages(text: Column) -> Column:
         depth = F.length(F.regexp_replace(marks, "[^>]", ""))
         return F.struct(depth.alias("depth"), F.substring(line, F.length(marks) + 1, F.length(line)).alias("text"))
 
-    lines = F.transform(F.split(text, r"\r?\n", -1), parsed)
+    def written(line: Column, before: Column) -> Column:
+        marked = F.concat_ws(":", line["depth"], line["text"])
+        return F.when(F.trim(line["text"]) == "", "\0").when(line["depth"] != before["depth"], F.concat(F.lit("\0"), marked)).otherwise(marked)
+
+    # zero characters mark the breaks, so none may be in the text itself
+    lines = F.transform(F.split(F.translate(text, "\0", ""), r"\r?\n", -1), parsed)
     lines = F.filter(lines, lambda x: ~((x["depth"] == 0) & x["text"].rlike(_ATTRIBUTION)))
-    # each line is written with its depth in front, so that breaks between paragraphs can be found by pattern
-    written = F.array_join(F.transform(lines, lambda x: F.when(F.trim(x["text"]) == "", "").otherwise(F.concat_ws(":", x["depth"], x["text"]))), "\n")
-    paragraphs = F.split(written, r"\n\n+|\n(?=([0-9]+):)(?<!(?:^|\n)\1:[^\n]{0,9999}\n)")
+    shifted = F.concat(F.array(F.lit(None).cast(_LINE)), lines)
+    paragraphs = F.split(F.array_join(F.zip_with(lines, shifted, written), "\n"), "\n?\0\n?")
     return F.transform(
         F.filter(paragraphs, lambda p: F.trim(p) != ""),
         lambda p: F.struct(F.substring_index(p, ":", 1).cast("int").alias("depth"), F.regexp_replace(p, r"(?m)^[0-9]+:", "").alias("text")),
     )
+
+
+def _normal_hash(paragraph: Column) -> Column:
+    return F.xxhash64(F.trim(F.regexp_replace(F.lower(paragraph), r"\s+", " ")))
+
+
+def link_replies(paragraphs: DataFrame) -> DataFrame:
+    """The message that each reply answers: rows (message_id, parent_id).
+
+    ``paragraphs`` holds archive, message_id, sent, depth and text.  A paragraph's
+    original is the first message of the archive that wrote it.  Of a reply's
+    quotations the least deep that have an earlier original count, and of their
+    originals the one that most of the quoted text comes from.
+    """
+    spark = paragraphs.sparkSession
+    hashed = paragraphs.select("archive", "message_id", "sent", "depth", _normal_hash(F.col("text")).alias("passage"), F.length("text").alias("chars"))
+    originals = hashed.where("depth = 0").groupBy("archive", "passage").agg(F.min(F.struct("sent", "message_id")).alias("original"))
+    # one row for each passage: a passage that many messages quote can be split when it is joined
+    originals = materialize(originals, spark, "passages")
+    return (
+        hashed.where("depth > 0")
+        .join(originals, ["archive", "passage"])
+        .where(F.struct("sent", "message_id") > F.col("original"))
+        .groupBy("message_id", "depth", "original")
+        .agg(F.sum("chars").alias("chars"))
+        .groupBy("message_id")
+        .agg(F.min_by("original.message_id", F.struct("depth", -F.col("chars"), "original")).alias("parent_id"))
+    )
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """The first message above each reply, and how many replies lie between: rows (message_id, root, depth)."""
+    spark = links.sparkSession
+    ways = materialize(links.select("message_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth")), spark, "replies")
+    while True:  # every round doubles the steps taken
+        above = ways.select(F.col("message_id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
+        joined = ways.join(above, "root", "left")
+        ways = materialize(
+            joined.select("message_id", F.coalesce("higher", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")),
+            spark,
+            "replies",
+        )
+        if ways.where("moved").isEmpty():
+            return ways.drop("moved")
+
+
+def conversations_from_quotations(messages: DataFrame) -> DataFrame:
+    """Messages as turns of the conversations they belong to, without their quotations.
+
+    ``messages`` has archive (a list or mailbox; only its own messages are linked),
+    message_id (unique), sent (any sortable time), role and text.  Returns one row
+    per message: conversation_id (the id of its first message), turn (0, 1, ...; a
+    reply comes after what it answers), message_id, parent_id, depth, role and
+    text, the author's own paragraphs with blank lines between them.  A message
+    that quotes nothing known starts a conversation.  A null text is empty, and
+    messages without message_id are left out, as nothing can refer to them.
+    """
+    spark = messages.sparkSession
+    parsed = messages.where("message_id is not null").select("archive", "message_id", "sent", "role", parse_quotations(F.coalesce("text", F.lit(""))).alias("paragraphs"))
+    parsed = materialize(parsed, spark, "parsed-messages")
+    links = materialize(link_replies(parsed.select("archive", "message_id", "sent", F.inline("paragraphs"))), spark, "reply-links")
+    own = F.transform(F.filter("paragraphs", lambda p: p["depth"] == 0), lambda p: p["text"])
+    turns = parsed.select("message_id", "sent", "role", F.array_join(own, "\n\n").alias("text"))
+    turns = turns.join(_roots(links), "message_id", "left").join(links, "message_id", "left")
+    turns = turns.select(F.coalesce("root", "message_id").alias("conversation_id"), "message_id", "parent_id", F.coalesce("depth", F.lit(0)).alias("depth"), "sent", "role", "text")
+    turns = positions_within(turns, "conversation_id", ["sent", "message_id"], "turn")
+    return turns.select("conversation_id", "turn", "message_id", "parent_id", "depth", "role", "text")

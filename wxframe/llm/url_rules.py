@@ -110,6 +110,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: Mapping[str, str] = H
         .groupBy("tokens")
         .agg(F.max("confidence").alias("confidence"))
     )
+    fulfilled = materialize(fulfilled, spark, "url-verdicts")  # a common set of tokens can then be split when it is joined
     curated = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.create_map().cast("map<string,string>")
     return (
         parsed.withColumn("rule", host_rule(F.col("host"), F.col("path"), rules))
