@@ -35,6 +35,8 @@ PRIOR = 4.0
 FREQUENT_WORDS = 200_000
 # Distinct windows or words that a task counts before it hands on their sums.
 COUNTED = 4_000_000
+# Bytes of text that a task holds as arrays of numbers at once.
+SLICE_BYTES = 1 << 20
 
 _END, _BLANK = 10, 32
 # stands for the end of a text among the hashes of words
@@ -104,7 +106,7 @@ class _Sums:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial sums of words (kind 0) and of contexts with the next byte (kind 1)."""
     words, windows = sums = _Sums(), _Sums()
-    for part in small_slices(batches, "text"):
+    for part in small_slices(batches, "text", SLICE_BYTES):
         data, starts, ends, first = word_spans(part["text"])
         symbols, feeds = _symbols(data, starts, ends, first)
         words.add(np.concatenate([hashes_of(data, starts, ends), np.full(len(feeds), END_HASH)]))
@@ -202,7 +204,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, keys, logs = shared.value
-        for part in small_slices(batches, "text"):
+        for part in small_slices(batches, "text", SLICE_BYTES):
             data, starts, ends, first = word_spans(part["text"])
             symbols, feeds = _symbols(data, starts, ends, first)
             # every text's words, then its end

@@ -27,8 +27,10 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wxframe.llm.frequent import most_frequent
 from wxframe.llm.text_arrays import small_slices
 from wxframe.llm.word_transducer import WordTransducer
+from wxframe.session import materialize
 
 # Words compiled into the transducer; all others are merged when met.
 LEXICON_WORDS = 200_000
@@ -108,7 +110,7 @@ class WordEncoder:
     """Encodes and decodes columns of whole texts with one vocabulary and one compiled lexicon."""
 
     def __init__(self, docs: DataFrame, vocabulary: str, lexicon_words: int = LEXICON_WORDS):
-        """Read the file ``vocabulary`` and compile the ``lexicon_words`` most frequent words of ``docs``."""
+        """Read the file ``vocabulary`` and compile up to ``lexicon_words`` of the most frequent words of ``docs``."""
         context = docs.sparkSession.sparkContext
         # a vocabulary has as many entries as its file, whatever the corpus
         self._bpe = bpe = context.broadcast(WordBpe(vocabulary))
@@ -129,8 +131,8 @@ class WordEncoder:
                 yield pa.RecordBatch.from_arrays([batch["word"], pa.array(ids, pa.binary())], ["word", "ids"])
 
         words = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(counted, "word string, n long")
-        frequent = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(lexicon_words)
-        rows = frequent.select("word").mapInArrow(merged, "word string, ids binary").toArrow()
+        words = materialize(words.groupBy("word").agg(F.sum("n").alias("n")), docs.sparkSession, "word-counts")
+        rows = most_frequent(words, "n", lexicon_words).select("word").mapInArrow(merged, "word string, ids binary").toArrow()
         lexicon = {w.encode(): np.frombuffer(i, "<u4").tolist() for w, i in zip(rows["word"].to_pylist(), rows["ids"].to_pylist())}
         self._file = f"lexicon-{uuid.uuid4().hex}"
         path = os.path.join(tempfile.mkdtemp(), self._file)
