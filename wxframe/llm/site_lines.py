@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RATIO = 0.05
+from wxframe.session import materialize
+
+MAX_RATIO = 0.01
 MIN_PAGES = 10
 
 
@@ -45,6 +47,8 @@ def drop_site_boilerplate(pages: DataFrame, host: str = "source", max_ratio: flo
         .groupBy("host")
         .agg(F.collect_set("line").alias("common"))
     )
+    # written first: a list of known size is broadcast if it is small, and texts then need no shuffle
+    common = materialize(common, pages.sparkSession, "site-boilerplate")
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains(F.col("common"), F.xxhash64(F.trim(line))), F.lit(False)))
     cleaned = F.array_join(kept, "\n")
     text = F.when(F.col("common").isNull() | (F.trim(F.regexp_replace(cleaned, "\n", "")) == ""), F.col("text")).otherwise(cleaned)
