@@ -81,17 +81,15 @@ def link_replies(paragraphs: DataFrame) -> DataFrame:
 def _roots(links: DataFrame) -> DataFrame:
     """The first message above each reply, and how many replies lie between: rows (message_id, root, depth)."""
     spark = links.sparkSession
-    ways = materialize(links.select("message_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth")), spark, "replies")
-    while True:  # every round doubles the steps taken
+    ways = materialize(links.select("message_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("open")), spark, "replies")
+    while not ways.where("open").isEmpty():  # every round doubles the steps of those that have not arrived
         above = ways.select(F.col("message_id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        joined = ways.join(above, "root", "left")
-        ways = materialize(
-            joined.select("message_id", F.coalesce("higher", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")),
-            spark,
-            "replies",
+        moved = ways.where("open").join(above, "root", "left")
+        moved = moved.select(
+            "message_id", F.coalesce("higher", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("open")
         )
-        if ways.where("moved").isEmpty():
-            return ways.drop("moved")
+        ways = materialize(ways.where("not open").union(moved), spark, "replies")
+    return ways.drop("open")
 
 
 def conversations_from_quotations(messages: DataFrame) -> DataFrame:
