@@ -42,7 +42,7 @@ def parse_quotations(text: Column) -> Column:
     # zero characters mark the breaks, so none may be in the text itself
     lines = F.transform(F.split(F.translate(text, "\0", ""), r"\r?\n", -1), parsed)
     lines = F.filter(lines, lambda x: ~((x["depth"] == 0) & x["text"].rlike(_ATTRIBUTION)))
-    shifted = F.concat(F.array(F.lit(None).cast(_LINE)), lines)
+    shifted = F.slice(F.concat(F.array(F.lit(None).cast(_LINE)), lines), 1, F.size(lines))
     paragraphs = F.split(F.array_join(F.zip_with(lines, shifted, written), "\n"), "\n?\0\n?")
     return F.transform(
         F.filter(paragraphs, lambda p: F.trim(p) != ""),
