@@ -65,17 +65,9 @@ def _norm(v):
 
 
 def _close(a, b, tol: float) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, bool) or isinstance(b, bool):
-        return a == b
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        if a == b:
-            return True
-        if abs(a - b) <= tol * max(1.0, abs(a), abs(b)):
-            return True
-        # a rounding tie may land either side by one unit of the last decimal
-        return abs(abs(a - b) - 0.01) < 1e-7 or abs(abs(a - b) - 1.0) < 1e-9
+    """Equal; only fractions may differ, by ``tol`` relative to their size."""
+    if isinstance(a, float) and isinstance(b, float) and not (a.is_integer() and b.is_integer()):
+        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
@@ -83,12 +75,24 @@ def _close(a, b, tol: float) -> bool:
     return a == b
 
 
+def _tie(a, b, tol: float) -> bool:
+    """Close, or a fraction rounded to two decimals the other way."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_tie(x, y, tol) for x, y in zip(a, b))
+    fractions = isinstance(a, float) and isinstance(b, float) and not (a.is_integer() and b.is_integer())
+    return _close(a, b, tol) or (fractions and abs(abs(a - b) - 0.01) < 1e-7)
+
+
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in df[columns].itertuples(index=False, name=None)]
 
 
-def compare(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, tol: float = 1e-6, max_ties: float = 0.001):
-    """Return a list of problems (empty when the results agree as multisets of rows)."""
+def compare(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, tol: float = 1e-6, max_ties: float = 0.005):
+    """Return a list of problems (empty when the results agree as multisets of rows).
+
+    Whole numbers, dates and text must be equal.  Up to ``max_ties`` of the rows may
+    hold a fraction that was rounded to its second decimal the other way.
+    """
     cols = list(spark_pdf.columns)
     problems = []
     if sorted(cols) != sorted(duck_pdf.columns):
@@ -108,6 +112,6 @@ def compare(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, tol: float = 1e-6,
     a.sort(key=key)
     b.sort(key=key)
     mism = [(x, y) for x, y in zip(a, b) if not _close(x, y, tol)]
-    if mism:
+    if any(not _tie(x, y, tol) for x, y in mism) or len(mism) > max(1, max_ties * len(a)):
         problems.append(f"{len(mism)} of {len(a)} rows differ; first: {mism[:3]}")
     return problems

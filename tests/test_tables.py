@@ -8,6 +8,9 @@ import numpy as np
 import pytest
 
 from wxframe.config import FORECAST_MEASURES, MEASURES
+from pyspark.sql import functions as F
+
+from wxframe.functions.scalars import to_number
 from wxframe.operators.ranking import dense_codes, global_row_number
 from wxframe.plans.alerts import alert_expiry
 from wxframe.plans.features import latest_windows, training_windows
@@ -144,3 +147,14 @@ def test_linear_forecast_matches_numpy(spark, horizon):
         assert r.max_temp_c == pytest.approx(v, rel=1e-9)
     assert [r.forecast_day for r in got] == list(range(1, horizon + 1))
     assert got[0].forecast_date == dt.date(2024, 1, 1) + dt.timedelta(days=n)
+
+
+def test_global_row_number_keeps_every_wide_row(spark):
+    rows = spark.range(60_000).select((F.col("id") * 7919 % 60_000).alias("k"), F.repeat(F.lit("wide"), 60).alias("text"))
+    got = global_row_number(rows, ["k"])
+    assert got.where("position <> k + 1").isEmpty() and got.select("position").distinct().count() == 60_000
+
+
+def test_numbers_keep_their_size_and_decimals(spark):
+    lines = spark.createDataFrame([("A", "d", "12345678901234"), ("A", "d", "0.0000004")], "s string, d string, v string")
+    assert [r.v for r in lines.select(to_number(F.col("v")).alias("v")).collect()] == [12345678901234.0, 4e-07]

@@ -27,30 +27,6 @@ def to_number(text: Column) -> Column:
     return F.when(t.rlike(PLAIN_NUMBER), t.cast("double"))
 
 
-# Scale of the fixed-point form used for exact sums: readings carry at most
-# this many decimals (station files use one or two).
-FIXED_SCALE = 6
-
-
-def to_fixed_point(text: Column, scale: int = FIXED_SCALE) -> Column:
-    """A plain decimal number as a long count of 10^-scale units (null otherwise).
-
-    Sums of these longs are exact, so means built from them do not depend on
-    the order rows are added in: the result is the same on every run and
-    partitioning, and the sum stays on Spark's fast integer path.
-    """
-    t = F.trim(text)
-    # x * 10^scale is within a small fraction of an integer for |x| < 1e9 with at
-    # most ``scale`` decimals, so rounding it to the nearest integer is exact.
-    units = F.rint(t.try_cast("double") * F.lit(float(10**scale)))
-    return F.when(t.rlike(PLAIN_NUMBER), units.try_cast("long"))
-
-
-def fixed_point_mean(total_units: Column, count: Column, scale: int = FIXED_SCALE) -> Column:
-    """Mean from an exact fixed-point sum and a count, as double (null for no values)."""
-    return total_units.cast("double") / F.lit(float(10**scale)) / F.when(count > 0, count)
-
-
 def round_half_even(x: Column, digits: int = 2) -> Column:
     """Round a double to ``digits`` decimals, ties to even on the scaled value."""
     scale = float(10**digits)

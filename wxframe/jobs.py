@@ -60,9 +60,8 @@ def clean_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = _t(spark, tables_dir, "obs_raw")
-    before = _cleaning.numeric_measures(_cleaning.combine_station_files(lines))
-    return _cleaning.missing_profile(before, _cleaning.clean_daily_series(lines))
+    combined = materialize(combine_station_files(spark, tables_dir), spark, "combined")
+    return _cleaning.missing_profile(_cleaning.numeric_measures(combined), _cleaning.clean_from_combined(combined))
 
 
 def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,7 +192,7 @@ def heat_alerts(
     as_of: dt.date = dt.date(2026, 1, 14),
     run_time: dt.datetime = dt.datetime(2026, 1, 14, 6, 0, 0),
 ) -> DataFrame:
-    return _alerts.heat_alerts(load_forecasts(spark, tables_dir), as_of, run_time)
+    return _alerts.heat_alerts(load_forecasts(spark, tables_dir), as_of, run_time, _t(spark, tables_dir, "weather_alerts"))
 
 
 # --- features -------------------------------------------------------------------
@@ -268,10 +267,8 @@ def batch_score(spark: SparkSession, tables_dir: str, model_factory=None) -> Dat
     return _forecasting.batch_score(windows, factory)
 
 
-def _pairs(spark: SparkSession, tables_dir: str, require_baseline: bool = True) -> DataFrame:
-    return _evaluation.forecast_pairs(
-        _t(spark, tables_dir, "model_forecasts"), _clean(spark, tables_dir), require_baseline=require_baseline
-    )
+def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _evaluation.forecast_pairs(_t(spark, tables_dir, "model_forecasts"), _clean(spark, tables_dir))
 
 
 def forecast_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,8 +284,9 @@ def eval_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weighted_huber(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stats = normalisation_stats(spark, tables_dir)
-    return _evaluation.weighted_huber(_pairs(spark, tables_dir, require_baseline=False), stats)
+    clean = _clean(spark, tables_dir)
+    pairs = _evaluation.forecast_pairs(_t(spark, tables_dir, "model_forecasts"), clean, require_baseline=False)
+    return _evaluation.weighted_huber(pairs, _features.normalisation_stats(clean))
 
 
 # --- station dataset and loads ------------------------------------------------------
@@ -322,19 +320,24 @@ def load_station_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 LOAD_TIME = dt.datetime(2026, 11, 1)
 
 
+def _station_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The id of every station name, written once because loads use it several times."""
+    return materialize(_stations.name_to_id(load_station_registry(spark, tables_dir)), spark, "station-ids")
+
+
 def upsert_daily_weather(spark: SparkSession, tables_dir: str, load_time: dt.datetime = LOAD_TIME) -> DataFrame:
-    ids = _stations.name_to_id(load_station_registry(spark, tables_dir))
+    ids = _station_ids(spark, tables_dir)
     return _stations.upsert_daily_weather(_t(spark, tables_dir, "daily_loaded"), _clean(spark, tables_dir), ids, load_time)
 
 
 def unmapped_daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows per station name left out of the daily load because the name has no station id."""
-    ids = _stations.name_to_id(load_station_registry(spark, tables_dir))
+    ids = _station_ids(spark, tables_dir)
     return _stations.unmapped_rows(_clean(spark, tables_dir), ids)
 
 
 def monthly_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ids = _stations.name_to_id(load_station_registry(spark, tables_dir))
+    ids = _station_ids(spark, tables_dir)
     return _stations.monthly_aggregates(_clean(spark, tables_dir), ids)
 
 

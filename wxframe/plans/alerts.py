@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxframe.functions.scalars import round_half_away
+from wxframe.operators.ranking import global_row_number
 
 SEVERITIES = ["low", "moderate", "high", "extreme"]
 ALERT_COLUMNS = ["alert_id", "city_id", "alert_type", "severity", "title", "description", "issued", "expires", "affected_areas"]
@@ -40,8 +41,7 @@ def top_alerts(alerts: DataFrame, limit: int = 3) -> DataFrame:
     are then numbered over those ``limit`` rows.
     """
     top = (
-        distinct_alerts(alerts)
-        .where(F.col("severity").isin("extreme", "high"))
+        distinct_alerts(alerts.where(F.col("severity").isin("extreme", "high")))
         .orderBy(F.col("issued").desc(), F.col("alert_id").asc())
         .limit(limit)
     )
@@ -51,28 +51,30 @@ def top_alerts(alerts: DataFrame, limit: int = 3) -> DataFrame:
 
 def filter_alerts(alerts: DataFrame, severity: str = "all", city: str | int = "all") -> DataFrame:
     """Alerts of one severity and/or city; 'all' applies no filter."""
-    out = distinct_alerts(alerts)
+    out = alerts
     if severity != "all":
         out = out.where(F.col("severity") == F.lit(severity))
     if city != "all":
         out = out.where(F.col("city_id") == F.lit(int(city)))
-    return out.select(*ALERT_COLUMNS)
+    return distinct_alerts(out).select(*ALERT_COLUMNS)
 
 
 def alert_expiry(alerts: DataFrame, now: dt.datetime) -> DataFrame:
     """Hours left until each alert expires at ``now`` and the card text."""
+    # compared as they are: the difference below counts whole seconds only
+    expired = F.col("expires").cast("timestamp_ntz") < F.lit(now).cast("timestamp_ntz")
     secs = F.timestamp_diff("SECOND", F.lit(now).cast("timestamp_ntz"), F.col("expires").cast("timestamp_ntz"))
     hours = F.floor(secs / F.lit(3600)).cast("bigint")
     text = (
         F.when(F.col("expires").isNull(), F.lit(None).cast("string"))
-        .when(secs < 0, F.lit("Expired"))
+        .when(expired, F.lit("Expired"))
         .when(hours < 24, F.format_string("Expires in %dh", hours))
         .otherwise(F.format_string("Expires in %dd %dh", F.floor(hours / 24).cast("bigint"), hours % 24))
     )
     return distinct_alerts(alerts).select(
         "alert_id",
         "expires",
-        F.when(secs >= 0, hours).alias("hours_left"),
+        F.when(~expired, hours).alias("hours_left"),
         text.alias("text"),
     )
 
@@ -111,19 +113,21 @@ def load_forecasts(model_forecasts: DataFrame, existing: DataFrame | None = None
     ])
 
 
-def heat_alerts(forecasts: DataFrame, as_of: dt.date, run_time: dt.datetime) -> DataFrame:
+def heat_alerts(forecasts: DataFrame, as_of: dt.date, run_time: dt.datetime, stored: DataFrame | None = None) -> DataFrame:
     """A severe heatwave alert per forecast row for ``as_of`` + 1 day above 40 degrees.
 
-    ``alert_id`` is a deterministic 63-bit hash of station, date, horizon and
-    run time, so re-running the job yields the same ids.
+    Ids continue after the largest ``alert_id`` of the ``stored`` alerts, in the
+    order of station, date and horizon.
     """
     tomorrow = as_of + dt.timedelta(days=1)
     hot = forecasts.where(
         (F.col("forecast_date") == F.lit(tomorrow)) & (F.col("pred_max_temp_c") > F.lit(HEAT_THRESHOLD_C))
     )
     run = F.lit(run_time).cast("timestamp_ntz")
-    return hot.select(
-        F.xxhash64("station_id", "forecast_date", "horizon_days", run).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("alert_id"),
+    last = 0 if stored is None else stored.agg(F.max("alert_id")).first()[0] or 0
+    numbered = global_row_number(hot, ["station_id", "forecast_date", "horizon_days"], "alert_no")
+    return numbered.select(
+        (F.col("alert_no") + last).alias("alert_id"),
         "station_id",
         F.lit("heatwave").alias("alert_type"),
         F.lit("severe").alias("severity"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxframe.config import MEASURES
-from wxframe.functions.scalars import fixed_point_mean, strict_dmy_date, to_fixed_point, to_number
+from wxframe.functions.scalars import strict_dmy_date, to_number
 from wxframe.operators.timeseries import centered_mean, fill_daily_gaps, round_and_clip
 from wxframe.plans.catalog import station_catalog, usable_stations
 from wxframe.sources.station_files import data_lines, file_status, station_dir
@@ -61,7 +61,7 @@ def daily_means_from_lines(lines: DataFrame, usable: DataFrame) -> DataFrame:
     shuffle on the station alone, which is also the partitioning the
     interpolation windows need.
     """
-    nums = {m: to_fixed_point(F.col(m)) for m in MEASURES}
+    nums = {m: to_number(F.col(m)) for m in MEASURES}
     per_file_day = (
         data_lines(lines)
         .withColumn("station", station_dir(F.col("file_path")))
@@ -78,7 +78,7 @@ def daily_means_from_lines(lines: DataFrame, usable: DataFrame) -> DataFrame:
     return (
         kept.repartition(KEY)
         .groupBy(KEY, F.col("_day").alias(DATE))
-        .agg(*[fixed_point_mean(F.sum(f"{m}__s"), F.sum(f"{m}__n")).alias(m) for m in MEASURES])
+        .agg(*[(F.sum(f"{m}__s") / F.sum(f"{m}__n")).alias(m) for m in MEASURES])
     )
 
 
@@ -101,10 +101,10 @@ def clean_from_combined(combined: DataFrame) -> DataFrame:
     Same result as :func:`clean_daily_series`; used when the combined table
     has already been written by an earlier stage.
     """
-    nums = {m: to_fixed_point(F.col(m)) for m in MEASURES}
+    nums = {m: to_number(F.col(m)) for m in MEASURES}
     daily = (
         combined.groupBy(KEY, DATE)
-        .agg(*[fixed_point_mean(F.sum(nums[m]), F.count(nums[m])).alias(m) for m in MEASURES])
+        .agg(*[F.avg(nums[m]).alias(m) for m in MEASURES])
     )
     filled = fill_daily_gaps(daily, KEY, DATE, MEASURES)
     return round_and_clip(filled, MEASURES).select(KEY, DATE, *MEASURES)
@@ -202,18 +202,6 @@ def _num(m: str) -> str:
     return f"CASE WHEN regexp_matches(trim({m}), {_NUMBER_RE}) THEN CAST(trim({m}) AS DOUBLE) END AS {m}"
 
 
-def _units(m: str) -> str:
-    """Fixed-point form (millionths, as BIGINT) of a measure text, as the Spark job sums it."""
-    return (
-        f"CASE WHEN regexp_matches(trim({m}), {_NUMBER_RE}) "
-        f"THEN TRY_CAST(TRY_CAST(trim({m}) AS DECIMAL(18,6)) * 1000000 AS BIGINT) END AS {m}"
-    )
-
-
-def _unit_mean(m: str) -> str:
-    return f"CAST(sum({m}) AS DOUBLE) / 1000000.0 / count({m}) AS {m}"
-
-
 def _fill(m: str) -> str:
     dp = f"(obs_date - {m}_pd)"
     dn = f"({m}_nd - obs_date)"
@@ -248,12 +236,9 @@ _CLEAN_CTES = (
 num AS (SELECT station_name, obs_date, """
     + ", ".join(_num(m) for m in MEASURES)
     + """ FROM combined),
-units AS (SELECT station_name, obs_date, """
-    + ", ".join(_units(m) for m in MEASURES)
-    + """ FROM combined),
 daily AS (SELECT station_name, obs_date, """
-    + ", ".join(_unit_mean(m) for m in MEASURES)
-    + """ FROM units GROUP BY station_name, obs_date),
+    + ", ".join(f"avg({m}) AS {m}" for m in MEASURES)
+    + """ FROM num GROUP BY station_name, obs_date),
 bounds AS (SELECT station_name, min(obs_date) AS lo, max(obs_date) AS hi FROM daily GROUP BY station_name),
 grid AS (
     SELECT station_name, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS obs_date FROM bounds

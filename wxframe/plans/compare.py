@@ -7,6 +7,7 @@ years or monthly rows before it meets it.
 
 from __future__ import annotations
 
+import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,7 +111,7 @@ def compare_report(
     if k1 == k2:
         raise ValueError("choose two different cities")
     sides = _checked_side(city_map, registry, k1, 1).unionByName(_checked_side(city_map, registry, k2, 2))
-    years = station_years(daily)
+    years = station_years(daily.join(sides.select("station_id"), "station_id", "left_semi"))
     sy = sides.join(years, "station_id")
     both = sy.groupBy("year").agg(F.countDistinct("side").alias("_sides")).where(F.col("_sides") == 2)
     if year is None:
@@ -178,7 +179,7 @@ def map_layer_scores(city_map: DataFrame, daily: DataFrame, year: int) -> DataFr
     """Per city and map layer: the yearly mean (whole number) and its colour-scale position."""
     cities = supported_cities(city_map).select("city_key", "station_id")
     # only the cities' stations and the one year are aggregated
-    own = daily.where(F.year("obs_date") == F.lit(year)).join(cities.select("station_id"), "station_id", "left_semi")
+    own = daily.where(F.col("obs_date").between(dt.date(year, 1, 1), dt.date(year, 12, 31))).join(cities.select("station_id"), "station_id", "left_semi")
     monthly = served_monthly(own)
     display = month_measures(monthly)
     means = display.groupBy("station_id").agg(*[F.avg(col).alias(layer) for layer, col, _, _ in MAP_LAYERS])

@@ -91,6 +91,20 @@ def _current_sums(spark: SparkSession, sink_dir: str) -> DataFrame:
     return _sum_partials(parts)
 
 
+def _last_complete_batch(spark: SparkSession, sink_dir: str) -> int | None:
+    """The last batch before any that is still being written."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{sink_dir}/{PARTIALS}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [st.getPath() for st in fs.listStatus(path) if st.getPath().getName().startswith("batch_id=")]
+    last = None
+    for folder in sorted(folders, key=lambda f: int(f.getName().split("=", 1)[1])):
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+            break
+        last = int(folder.getName().split("=", 1)[1])
+    return last
+
+
 def compact_daily_partials(spark: SparkSession, sink_dir: str) -> None:
     """Fold every written batch into a new base so that reads stay bounded.
 
@@ -98,7 +112,7 @@ def compact_daily_partials(spark: SparkSession, sink_dir: str) -> None:
     newest complete base plus the batches after it.  Older folders are left
     in place (they are inputs of earlier bases, removable by retention).
     """
-    last = spark.read.parquet(f"{sink_dir}/{PARTIALS}").agg(F.max("batch_id")).first()[0]
+    last = _last_complete_batch(spark, sink_dir)
     if last is None:
         return
     base, upto = _latest_base(spark, sink_dir)
