@@ -5,32 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wxframe.operators.ranking import global_row_number
 from wxframe.session import materialize
 
-# monotonically_increasing_id() holds the partition above this bit and the row within it below.
-_PARTITION_BITS = 33
-
 
 def positions_within(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
     """``rows`` with ``name``: 0, 1, ... within each ``group`` by ``order``.
 
-    Rows are sorted across all partitions, so a large group is spread over
-    several tasks.  A row's place among all rows less the first place of its
-    group is its number.  Make ``group`` and ``order`` a total order for the same
-    numbers on every run.
+    A row's place among all sorted rows less the first place of its group is its
+    number, so a large group is spread over several tasks.  ``group`` must not be
+    null; make it and ``order`` a total order for the same numbers on every run.
     """
-    spark = rows.sparkSession
-    placed = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order).withColumn(f"{name}_row", F.monotonically_increasing_id())
-    placed = materialize(placed, spark, "sorted-rows")
-    part, row = F.shiftright(f"{name}_row", _PARTITION_BITS), F.col(f"{name}_row").bitwiseAND(F.lit((1 << _PARTITION_BITS) - 1))
-    # one size for each partition
-    before, offsets = 0, {}
-    for found in placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect():
-        offsets[found["part"]], before = before, before + found["n"]
-    if not offsets:
-        return placed.withColumn(name, F.lit(0).cast("long")).drop(f"{name}_row")
-    offset = F.create_map(*[F.lit(x).cast("long") for pair in offsets.items() for x in pair])[part]
-    placed = placed.withColumn(name, offset + row).drop(f"{name}_row")
-    firsts = materialize(placed.groupBy(F.col(group).alias(f"{name}_group")).agg(F.min(name).alias(f"{name}_first")), spark, "group-starts")
-    joined = placed.join(firsts, placed[group].eqNullSafe(firsts[f"{name}_group"]))
-    return joined.withColumn(name, F.col(name) - F.col(f"{name}_first")).drop(f"{name}_first", f"{name}_group")
+    placed = global_row_number(rows, [group, *order], name)
+    firsts = placed.groupBy(group).agg(F.min(name).alias(f"{name}_first"))
+    # written first, so that the rows of a very large group can be split when they are joined
+    firsts = materialize(firsts, rows.sparkSession, "group-starts")
+    return placed.join(firsts, group).withColumn(name, F.col(name) - F.col(f"{name}_first")).drop(f"{name}_first")
