@@ -9,19 +9,26 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wxframe.plans import alerts as _alerts
 from wxframe.plans import catalog as _catalog
 from wxframe.plans import cleaning as _cleaning
 from wxframe.plans import compare as _compare
+from wxframe.plans import daily_run as _daily_run
 from wxframe.plans import etl as _etl
 from wxframe.plans import evaluation as _evaluation
 from wxframe.plans import features as _features
 from wxframe.plans import forecasting as _forecasting
+from wxframe.plans import heat as _heat
 from wxframe.plans import imputation as _imputation
+from wxframe.plans import nearest as _nearest
 from wxframe.plans import serving as _serving
 from wxframe.plans import stations as _stations
+from wxframe.plans import stored as _stored
+from wxframe.plans import trained_forecast as _trained
 from wxframe.session import materialize, scratch_path
 from wxframe.sources import site_list as _sites
 from wxframe.sources import station_files as _files
@@ -72,6 +79,18 @@ def impute_skip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cleaning.impute_skip_report(clean_daily_series(spark, tables_dir))
 
 
+def heatwave_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _heat.heatwave_episodes(clean_daily_series(spark, tables_dir))
+
+
+def neighbour_fill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The fills of the clean series' gaps; the filled series is written to ``out_dir`` (default: under the checkpoint root)."""
+    clean = _clean(spark, tables_dir)
+    fills = materialize(_nearest.neighbour_fill(clean, _t(spark, tables_dir, "station_registry")), spark, "fills")
+    _nearest.with_fills(clean, fills).write.parquet(out_dir or scratch_path(spark, "filled-series"))
+    return fills
+
+
 # --- served views -------------------------------------------------------------
 
 
@@ -163,6 +182,12 @@ def map_layer_scores(spark: SparkSession, tables_dir: str, year: int = 2024) ->
     return _compare.map_layer_scores(_t(spark, tables_dir, "city_map"), _t(spark, tables_dir, "daily_loaded"), year)
 
 
+def city_station_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _nearest.city_station_match(
+        _t(spark, tables_dir, "city_map"), _t(spark, tables_dir, "station_registry"), _t(spark, tables_dir, "daily_loaded")
+    )
+
+
 # --- alerts -------------------------------------------------------------------
 
 
@@ -195,6 +220,10 @@ def heat_alerts(
     return _alerts.heat_alerts(load_forecasts(spark, tables_dir), as_of, run_time, _t(spark, tables_dir, "weather_alerts"))
 
 
+def heat_alert_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _heat.heat_alert_skill(_t(spark, tables_dir, "model_forecasts"), clean_daily_series(spark, tables_dir))
+
+
 # --- features -------------------------------------------------------------------
 
 
@@ -228,6 +257,11 @@ def training_windows(spark: SparkSession, tables_dir: str, split: str = "train")
     return _features.training_windows(feature_table(spark, tables_dir), split)
 
 
+def latest_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's latest model input; ``short_history_report`` lists the stations without one."""
+    return _features.latest_windows(feature_table(spark, tables_dir))
+
+
 def short_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = _clean(spark, tables_dir)
     codes = _features.station_codes(clean)
@@ -259,12 +293,53 @@ def forecast_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_score(spark: SparkSession, tables_dir: str, model_factory=None) -> DataFrame:
-    """Score every station's latest test window; without a model, a persistence model."""
-    features = feature_table(spark, tables_dir)
+    """Forecasts of every station from its latest test window, in original units; without a model, a persistence model."""
+    clean = _clean(spark, tables_dir)
+    codes, stats = _features.station_codes(clean), _features.normalisation_stats(clean)
+    features = _features.feature_table(clean, codes=codes, stats=stats)
     cols = [c for c in features.columns if c not in ("date", "split")]
     factory = model_factory or _forecasting.last_value_model([cols.index(m) for m in _features.FORECAST_MEASURES])
-    windows = _features.latest_windows(features)
-    return _forecasting.batch_score(windows, factory)
+    scored = _forecasting.denormalise(_forecasting.batch_score(_features.latest_windows(features), factory), stats)
+    dated = scored.withColumn("forecast_date", F.date_add("last_date", F.col("forecast_day"))).withColumnRenamed("last_date", "last_known_date")
+    return dated.join(codes, "station_id").select("station_id", *_forecasting.FORECAST_COLUMNS)
+
+
+def train_and_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the forecasting model, save it, and forecast every test window with the saved model.
+
+    ``out_dir`` (default: under the checkpoint root) gets ``model``, ``forecasts``,
+    ``test_error`` and ``short_history``.
+    """
+    out = out_dir or scratch_path(spark, "trained-forecast")
+    clean = _clean(spark, tables_dir)
+    codes = materialize(_features.station_codes(clean), spark, "codes")
+    stats = materialize(_features.normalisation_stats(clean), spark, "stats")
+    features = materialize(_features.feature_table(clean, codes=codes, stats=stats), spark, "features")
+    _trained.train_forecaster(features).save(f"{out}/model")
+    _trained.forecast_windows(PipelineModel.load(f"{out}/model"), features, stats, codes).write.parquet(f"{out}/forecasts")
+    forecasts = spark.read.parquet(f"{out}/forecasts")
+    _trained.forecast_errors(forecasts, clean).write.parquet(f"{out}/test_error")
+    _features.short_history_report(features, codes).write.parquet(f"{out}/short_history")
+    return forecasts
+
+
+def daily_forecast_run(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = dt.date(2026, 1, 14),
+    run_time: dt.datetime = dt.datetime(2026, 1, 14, 6, 0, 0),
+    target: str | None = None,
+) -> DataFrame:
+    """Forecast every station and store forecasts and heat alerts under ``target`` (default: new tables under the checkpoint root)."""
+    clean, registry = _clean(spark, tables_dir), _t(spark, tables_dir, "station_registry")
+    if target is None:
+        target = scratch_path(spark, "forecast-tables")
+        _daily_run.create_forecast_tables(_daily_run.forecast_for_storage(clean, registry, run_time), target)
+    return _daily_run.daily_forecast_run(clean, registry, as_of, run_time, target)
+
+
+def forecast_persistence_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _evaluation.forecast_persistence_eval(clean_daily_series(spark, tables_dir))
 
 
 def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,6 +416,15 @@ def monthly_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stations.monthly_aggregates(_clean(spark, tables_dir), ids)
 
 
+def database_load(spark: SparkSession, tables_dir: str, load_time: dt.datetime = LOAD_TIME, target: str | None = None) -> DataFrame:
+    """Load all serving tables under ``target`` (default: new ones that start from the tables already served)."""
+    if target is None:
+        target = scratch_path(spark, "serving-tables")
+        _stored.create_serving_tables(_t(spark, tables_dir, "station_registry"), _t(spark, tables_dir, "daily_loaded"), target)
+    metadata = materialize(station_metadata(spark, tables_dir), spark, "station-metadata")
+    return _stored.load_serving_tables(metadata, _clean(spark, tables_dir), target, load_time)
+
+
 # --- whole chains and models ------------------------------------------------------
 
 

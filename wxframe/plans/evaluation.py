@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxframe.config import FORECAST_MEASURES, STD_EPS
+from wxframe.config import FORECAST_MEASURES, HORIZON, SEQ_LEN, STD_EPS, TEST_START
 from wxframe.operators.scalar import one_row
 
 # Loss weight of forecast day 1..7 before normalising by their mean.
@@ -102,6 +102,29 @@ def weighted_huber(pairs: DataFrame, stats: DataFrame, measures: Sequence[str] =
     )
 
 
+def forecast_persistence_eval(clean: DataFrame, seq_len: int = SEQ_LEN, horizon: int = HORIZON) -> DataFrame:
+    """Error of repeating a day's values, per measure and days ahead, from every full test window.
+
+    Forecasts start from each test row of a station that ends ``seq_len`` rows and
+    has ``horizon`` rows after it.
+    """
+    station = Window.partitionBy("station_name").orderBy("obs_date")
+    ahead = F.collect_list(F.struct(*FORECAST_MEASURES)).over(station.rowsBetween(1, horizon))
+    starts = (
+        clean.where(F.col("obs_date") >= F.lit(TEST_START))
+        .select(*FORECAST_MEASURES, F.row_number().over(station).alias("row"), ahead.alias("ahead"))
+        .where((F.col("row") >= seq_len) & (F.size("ahead") == horizon))
+    )
+    stacked = ", ".join(f"'{m}', {m}, later.{m}" for m in FORECAST_MEASURES)
+    pairs = starts.select(*FORECAST_MEASURES, F.posexplode("ahead").alias("day", "later")).selectExpr(
+        "day + 1 AS forecast_day", f"stack({len(FORECAST_MEASURES)}, {stacked}) AS (measure, forecast, actual)"
+    )
+    error = F.col("forecast") - F.col("actual")
+    return pairs.where("forecast is not null and actual is not null").groupBy("measure", "forecast_day").agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over model_forecasts and the clean series of obs_raw.
 
@@ -169,3 +192,24 @@ SELECT CAST(count(*) AS BIGINT) AS n_pairs,
 
 
 WEIGHTED_HUBER_SQL = _weighted_huber_sql()
+
+
+def _persistence_sql() -> str:
+    from wxframe.plans.cleaning import _CLEAN_CTES
+
+    pairs = " UNION ALL ".join(
+        f"SELECT '{m}' AS measure, CAST(b.r - a.r AS INTEGER) AS forecast_day, a.{m} - b.{m} AS error "
+        f"FROM test a JOIN test b ON b.station_name = a.station_name AND b.r BETWEEN a.r + 1 AND a.r + {HORIZON} "
+        f"WHERE a.r BETWEEN {SEQ_LEN} AND a.n - {HORIZON}"
+        for m in FORECAST_MEASURES
+    )
+    return f"""WITH {_CLEAN_CTES},
+test AS (
+    SELECT *, row_number() OVER (PARTITION BY station_name ORDER BY obs_date) AS r, count(*) OVER (PARTITION BY station_name) AS n
+    FROM clean WHERE obs_date >= DATE '{TEST_START}'
+)
+SELECT measure, forecast_day, count(*) AS n_pairs, avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse
+FROM ({pairs}) WHERE error IS NOT NULL GROUP BY measure, forecast_day"""
+
+
+FORECAST_PERSISTENCE_EVAL_SQL = _persistence_sql()

@@ -159,9 +159,9 @@ def unmapped_rows(clean: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def upsert_daily_weather(existing: DataFrame, clean: DataFrame, ids: DataFrame, load_time: dt.datetime) -> DataFrame:
-    """The daily table after loading the clean series: incoming (station, day) rows replace stored ones."""
-    incoming = map_station_ids(clean, ids).select(
+def incoming_daily(clean: DataFrame, ids: DataFrame, load_time: dt.datetime) -> DataFrame:
+    """The clean series as rows of the daily table; names without an id are dropped."""
+    return map_station_ids(clean, ids).select(
         F.col("station_id").cast("bigint").alias("station_id"),
         "obs_date",
         round_half_away(F.col("rain_mm")).cast("decimal(7,2)").alias("rain_mm"),
@@ -172,6 +172,11 @@ def upsert_daily_weather(existing: DataFrame, clean: DataFrame, ids: DataFrame,
         round_half_away(F.col("wind_speed_ms")).cast("decimal(5,2)").alias("avg_wind_speed_mps"),
         F.lit(load_time).cast("timestamp_ntz").alias("loaded_at"),
     )
+
+
+def upsert_daily_weather(existing: DataFrame, clean: DataFrame, ids: DataFrame, load_time: dt.datetime) -> DataFrame:
+    """The daily table after loading the clean series: incoming (station, day) rows replace stored ones."""
+    incoming = incoming_daily(clean, ids, load_time)
     kept = existing.select(*DAILY_COLUMNS).join(incoming.select("station_id", "obs_date"), ["station_id", "obs_date"], "left_anti")
     return kept.select(*[F.col(c).cast(incoming.schema[c].dataType) for c in DAILY_COLUMNS]).unionByName(incoming)
 
@@ -201,13 +206,6 @@ def monthly_aggregates(clean: DataFrame, ids: DataFrame) -> DataFrame:
     return agg
 
 
-def upsert_monthly(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Monthly table after a load: rows with an incoming (station, year, month) are replaced."""
-    key = ["station_id", "station_year", "station_month"]
-    kept = existing.join(incoming.select(*key), key, "left_anti")
-    return kept.select(*incoming.columns).unionByName(incoming)
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
