@@ -134,6 +134,16 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert got[3] == "own 3" and got[0] == "All rights reserved." and got[40] is None
 
 
+def test_near_copies_keep_their_text(spark):
+    original = [f"sentence {i} of a text that many pages repeat" for i in range(20)]
+    copies = ["\n".join([*original[: i % 20], f"edited {i}", *original[i % 20 + 1 :]]) for i in range(30)]
+    articles = [" ".join(f"word{i}x{k}" for k in range(40)) for i in range(30)]
+    menu = "\nHome\nNews of the day\nAbout this site"
+    texts = [*copies, *[a + menu for a in articles]]
+    got = {r.doc_id: r.text for r in site_lines.drop_site_boilerplate(spark.createDataFrame([(i, t, "a", "s", None) for i, t in enumerate(texts)], SCHEMA)).collect()}
+    assert [got[i] for i in range(60)] == [*copies, *articles]
+
+
 def test_quality_scores_order_held_out_documents(spark):
     rng = random.Random(5)
     good = [" ".join(rng.choices(["plain", "words", "make", "a", "text"], k=40)) for _ in range(60)]

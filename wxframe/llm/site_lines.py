@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wxframe.llm.text_arrays import SHINGLE_WORDS
 from wxframe.session import materialize
 
 MAX_RATIO = 0.01
 MIN_PAGES = 10
+# Pages that share fewer words have no shingle in common, so they are no near copies.
+COPIED_WORDS = SHINGLE_WORDS
 
 
 def _line_keys(lines: Column) -> Column:
@@ -27,8 +30,10 @@ def drop_site_boilerplate(pages: DataFrame, host: str = "source", max_ratio: flo
     A line goes if more than ``max_ratio`` of its site's pages, and at least
     ``min_pages`` of them, contain it; repeats within a page count once and
     blanks around a line do not matter.  A page made up of such lines alone is
-    a copy of other pages, not a page with boilerplate, and stays whole.  Pages
-    without a host form one site; null and empty texts stay as they are.
+    a copy of other pages, not a page with boilerplate, and stays whole.  So does
+    a page that has more than half of its text, and at least ``COPIED_WORDS``
+    words, in such lines: duplicate removal can then compare it with the others.
+    Pages without a host form one site; null and empty texts stay as they are.
     """
     # the page travels as one struct, so its columns can have any name
     rows = pages.select(
@@ -49,8 +54,13 @@ def drop_site_boilerplate(pages: DataFrame, host: str = "source", max_ratio: flo
     )
     # written first: a list of known size is broadcast if it is small, and texts then need no shuffle
     common = materialize(common, pages.sparkSession, "site-boilerplate")
-    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains(F.col("common"), F.xxhash64(F.trim(line))), F.lit(False)))
-    cleaned = F.array_join(kept, "\n")
-    text = F.when(F.col("common").isNull() | (F.trim(F.regexp_replace(cleaned, "\n", "")) == ""), F.col("text")).otherwise(cleaned)
+
+    def is_common(line: Column) -> Column:
+        return F.coalesce(F.array_contains(F.col("common"), F.xxhash64(F.trim(line))), F.lit(False))
+
+    cleaned = F.array_join(F.filter(lines, lambda line: ~is_common(line)), "\n")
+    words = F.split(F.trim(F.array_join(F.filter(lines, is_common), " ")), r"\s+")
+    copied = (F.length(cleaned) * 2 < F.length("text")) & (F.size(words) >= COPIED_WORDS)
+    text = F.when(F.col("common").isNull() | (F.trim(F.regexp_replace(cleaned, "\n", "")) == "") | copied, F.col("text")).otherwise(cleaned)
     out = rows.join(common, "host", "left").select("page", text.alias("cleaned"))
     return out.select(*[F.col("cleaned").alias(c) if c == "text" else F.col("page")[c].alias(c) for c in pages.columns])
