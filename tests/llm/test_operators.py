@@ -176,6 +176,34 @@ def test_replies_are_linked_by_their_quotations(spark):
     assert got[2].text == "An answer" and got[3].text == "Thanks" and got[4].text == ""
 
 
+def test_replies_stay_in_their_copy_of_a_thread(spark):
+    def thread(first: int, opening: str) -> list[tuple]:
+        return [
+            (1, first, first, "a", opening),
+            (1, first + 1, first + 1, "b", f"Yes.\n\n> {opening}"),
+            (1, first + 2, first + 2, "a", f"Thanks\n\n> Yes.\n>> {opening}"),
+        ]
+
+    rows = [*thread(10, "Is it open?"), *thread(20, "Is it open?"), *thread(30, "Is it late?")]
+    # sent last, and only what it quotes in turn tells which "Yes." it answers
+    rows.append((1, 40, 40, "c", "Really?\n\n> Yes.\n>> Is it open?"))
+    messages = spark.createDataFrame(rows, "archive long, message_id long, sent long, role string, text string")
+    want = {10: None, 11: 10, 12: 11, 20: None, 21: 20, 22: 21, 30: None, 31: 30, 32: 31, 40: 21}
+    assert {r.message_id: r.parent_id for r in quotations.conversations_from_quotations(messages).collect()} == want
+
+
+def test_a_passage_that_many_messages_write_spans_ranges(spark):
+    # AQE would join such small ranges again
+    rows = [(1, i, i, "a", "Same words" if i % 3 == 0 else f"own {i}\n> Same words") for i in range(300)]
+    messages = spark.createDataFrame(rows, "archive long, message_id long, sent long, role string, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = quotations.conversations_from_quotations(messages).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r.message_id: r.parent_id for r in found} == {i: i - i % 3 if i % 3 else None for i in range(300)}
+
+
 def test_most_frequent_is_bounded(spark):
     counts = spark.createDataFrame([(i, 2**i) for i in range(10)] + [(99, 1)], "key long, n long")
     assert {r.key for r in most_frequent(counts, "n", 3).collect()} == {7, 8, 9}

@@ -4,13 +4,14 @@ Mail and forum archives often lack reply headers, but replies quote what they
 answer: lines marked ``>``, once more for every earlier quotation.  The marks
 are parsed into paragraphs of equal depth.  Each paragraph is hashed after
 normalising case, blanks and line breaks, so a re-wrapped quotation still
-matches, and the hashes are joined to the paragraphs that messages wrote
-themselves.  The shallowest quotation found names the message that was answered.
+matches, once together with what it quotes in turn and once alone.  One sorted
+pass over all hashes finds the last message before the reply that wrote the same.
+The shallowest quotation found names the message that was answered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxframe.llm.numbering import positions_within
@@ -54,27 +55,72 @@ def _normal_hash(paragraph: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(F.lower(paragraph), r"\s+", " ")))
 
 
-def link_replies(paragraphs: DataFrame) -> DataFrame:
+def _passages(paragraphs: Column) -> Column:
+    """Of every paragraph (depth, chars, keys): its hash with that of all paragraphs one level deeper, and its hash alone."""
+    hashed = F.transform(paragraphs, lambda p: F.struct(p["depth"].alias("depth"), F.length(p["text"]).alias("chars"), _normal_hash(p["text"]).alias("hash")))
+
+    def with_keys(hashed: Column) -> Column:
+        depths = F.array_distinct(F.transform(hashed, lambda p: p["depth"]))
+        levels = F.transform(depths, lambda d: F.xxhash64(F.transform(F.filter(hashed, lambda p: p["depth"] == d), lambda p: p["hash"])))
+
+        def keyed(levels: Column) -> Column:
+            return F.transform(
+                hashed,
+                lambda p: F.struct(
+                    p["depth"].alias("depth"),
+                    p["chars"].alias("chars"),
+                    F.array(F.xxhash64(p["hash"], F.coalesce(levels[p["depth"] + 1], F.lit(0))), p["hash"]).alias("keys"),
+                ),
+            )
+
+        # an array of one, so that the levels are hashed once for all paragraphs
+        return F.transform(F.array(F.map_from_arrays(depths, levels)), keyed)[0]
+
+    return F.transform(F.array(hashed), with_keys)[0]
+
+
+def _last_original(passages: DataFrame) -> DataFrame:
+    """``passages`` with ``original``, the last earlier message (sent, message_id) of the archive that wrote the same key.
+
+    The rows are dealt out by ranges of key and time, so a passage that very many
+    messages write or quote is spread over several tasks.  What a range begins
+    with is looked up in the ranges before it that end with the same key.
+    """
+    spark = passages.sparkSession
+    key, time = ["archive", "way", "key"], ["sent", "message_id"]
+    ranged = passages.repartitionByRange(*key, *time).withColumn("range", F.spark_partition_id())
+    ranged = materialize(ranged, spark, "passages")
+    written = F.when(F.col("depth") == 0, F.struct(*time))
+    # a key in several ranges is the last one of all but the last of them
+    split = ranged.groupBy("range").agg(F.max(F.struct(*key)).alias("last")).select("last.*").distinct()
+    ends = ranged.join(F.broadcast(split), key).groupBy(*key, "range").agg(F.max(written).alias("end"))
+    before = F.max("end").over(Window.partitionBy(*key).orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    carried = materialize(ends.select(*key, "range", before.alias("carried")).where("carried is not null"), spark, "passage-ranges")
+    # a message's quotations come before its own paragraphs, so it never answers itself
+    so_far = Window.partitionBy("range", *key).orderBy(*time, F.desc("depth")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = ranged.withColumn("original", F.last(written, ignorenulls=True).over(so_far)).where("depth > 0")
+    # one row for each end of a range
+    return found.join(F.broadcast(carried), [*key, "range"], "left").withColumn("original", F.coalesce("original", "carried")).drop("range", "carried")
+
+
+def link_replies(messages: DataFrame) -> DataFrame:
     """The message that each reply answers: rows (message_id, parent_id).
 
-    ``paragraphs`` holds archive, message_id, sent, depth and text.  A paragraph's
-    original is the first message of the archive that wrote it.  Of a reply's
-    quotations the least deep that have an earlier original count, and of their
-    originals the one that most of the quoted text comes from.
+    ``messages`` holds archive, message_id, sent and paragraphs.  A quotation's
+    original is the last message of the archive before the reply that wrote the
+    passage.  Of a reply's quotations the least deep that have an original count,
+    first those whose original also quotes the same as the reply does one level
+    deeper, and of their originals the one that most of the quoted text comes from.
     """
-    spark = paragraphs.sparkSession
-    hashed = paragraphs.select("archive", "message_id", "sent", "depth", _normal_hash(F.col("text")).alias("passage"), F.length("text").alias("chars"))
-    originals = hashed.where("depth = 0").groupBy("archive", "passage").agg(F.min(F.struct("sent", "message_id")).alias("original"))
-    # one row for each passage: a passage that many messages quote can be split when it is joined
-    originals = materialize(originals, spark, "passages")
+    passages = messages.where("archive is not null").select("archive", "message_id", "sent", F.inline(_passages(F.col("paragraphs"))))
+    passages = passages.select("archive", "message_id", "sent", "depth", "chars", F.posexplode("keys").alias("way", "key"))
     return (
-        hashed.where("depth > 0")
-        .join(originals, ["archive", "passage"])
-        .where(F.struct("sent", "message_id") > F.col("original"))
-        .groupBy("message_id", "depth", "original")
+        _last_original(passages)
+        .where("original is not null")
+        .groupBy("message_id", "depth", "way", "original")
         .agg(F.sum("chars").alias("chars"))
         .groupBy("message_id")
-        .agg(F.min_by("original.message_id", F.struct("depth", -F.col("chars"), "original")).alias("parent_id"))
+        .agg(F.max_by("original.message_id", F.struct(-F.col("depth"), -F.col("way"), "chars", "original")).alias("parent_id"))
     )
 
 
@@ -106,7 +152,7 @@ def conversations_from_quotations(messages: DataFrame) -> DataFrame:
     spark = messages.sparkSession
     parsed = messages.where("message_id is not null").select("archive", "message_id", "sent", "role", parse_quotations(F.coalesce("text", F.lit(""))).alias("paragraphs"))
     parsed = materialize(parsed, spark, "parsed-messages")
-    links = materialize(link_replies(parsed.select("archive", "message_id", "sent", F.inline("paragraphs"))), spark, "reply-links")
+    links = materialize(link_replies(parsed.select("archive", "message_id", "sent", "paragraphs")), spark, "reply-links")
     own = F.transform(F.filter("paragraphs", lambda p: p["depth"] == 0), lambda p: p["text"])
     turns = parsed.select("message_id", "sent", "role", F.array_join(own, "\n\n").alias("text"))
     turns = turns.join(_roots(links), "message_id", "left").join(links, "message_id", "left")
