@@ -113,6 +113,14 @@ def test_language_scores_count_every_token(docs, texts, none):
     assert suffix_tree.score_texts(docs, none).count() == len(texts)
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    common = spark.range(1200).select(F.expr("repeat('the same few words again and again ', 300)").alias("text"))
+    rare = spark.createDataFrame([("qjxvkz",)] * 15, "text string")
+    docs = spark.createDataFrame([(1, "qjxvkz"), (2, "zkvxjq")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in suffix_tree.score_texts(docs, common.union(rare)).collect()}
+    assert scores[1] > -10 > scores[2]
+
+
 def test_leaks_are_found_with_edits(spark, docs, texts, none):
     item = texts[5].split(" ")[4:26]
     edited = [*item[:9], "other", *item[10:]]
