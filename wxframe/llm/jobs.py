@@ -5,13 +5,15 @@ Every job takes the session and the folder and covers the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.llm import exact_duplicates as exact
-from wxframe.llm import benchmark_leaks, hash_tree, near_duplicates as near, quality_ranking, site_lines, suffix_tree, url_rules, word_bpe
+from wxframe.llm import benchmark_leaks, collocations, hash_tree, near_duplicates as near, quality_ranking, site_lines, suffix_tree, url_rules, web_archive, word_bpe
+from wxframe.session import scratch_path
 from wxframe.sources.tables import read_table
 
 # Labelled documents whose checksum has this remainder are kept for testing the quality scores.
@@ -93,3 +95,15 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = _fold(LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT
     scores = suffix_tree.score_texts(docs, docs.where(~F.coalesce(held_out, F.lit(False))))
     return scores.withColumn("held_out", held_out)
+
+
+def top_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of every language among all documents."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written as web archives into the session's shared folder, and what is read back from them."""
+    path = scratch_path(spark, "web-archive")
+    web_archive.write_pages(read_table(spark, tables_dir, "pages"), path, dt.datetime.now(dt.timezone.utc))
+    return web_archive.page_index(web_archive.read_records(spark, path))

@@ -53,7 +53,7 @@ _UP = _powers(_BASE, _CHUNK)
 _DOWN = _powers(pow(_BASE, -1, 2**64), _CHUNK)
 
 
-def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a column and where each text starts; a null text is empty."""
     texts = texts.fill_null("").cast(pa.large_string())
     _, offsets, data = texts.buffers()
@@ -65,7 +65,7 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of all texts, where each word starts and ends in them, and the index of each text's first word (one more entry at the end)."""
-    data, texts_at = _bytes(texts)
+    data, texts_at = text_bytes(texts)
     solid = np.concatenate([[False], ~_WHITE[data], [False]])
     inner = texts_at[(texts_at > 0) & (texts_at < len(data))]
     cut = np.zeros(len(data) + 1, bool)  # a word also ends where its text ends
