@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
 from wxframe import jobs
 from wxframe.config import MEASURES
-from wxframe.plans import daily_run, stored
+from wxframe.plans import daily_run, refresh, stored
 from wxframe.plans.heat import heatwave_episodes
+from wxframe.plans.stations import incoming_daily, month_rows, monthly_aggregates
 
 CLEAN = "station_name string, obs_date date, " + ", ".join(f"{m} double" for m in MEASURES)
 
@@ -22,19 +26,72 @@ def _files(path: str) -> set[tuple[str, int]]:
 
 def test_upsert_appends_only_what_changed(spark, scratch):
     path = f"{scratch}/table"
-    stored.create_table(spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "k long, v string"), path)
+    stored.create_table(spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "k long, v string"), path, ["k"])
     before = _files(path)
     load = spark.createDataFrame([(2, "B"), (3, None), (4, "d")], "k long, v string")
     assert stored.upsert(load, path, ["k"]) == (1, 2)
     assert before < _files(path)
     assert sorted(map(tuple, stored.read_stored(spark, path, ["k"]).collect())) == [(1, "a"), (2, "B"), (3, None), (4, "d")]
-    assert spark.read.parquet(path).where(f"{stored.LOAD} = 1").count() == 2
+    assert spark.read.parquet(path).where(F.col(stored.LOAD) > "000000001").count() == 2
     assert stored.upsert(load, path, ["k"]) == (0, 3)
     assert spark.read.parquet(path).count() == 5
     assert stored.upsert(spark.createDataFrame([(1, "x"), (9, "y")], "k long, v string"), path, ["k"], replace=False) == (1, 1)
     assert {r.k: r.v for r in stored.read_stored(spark, path, ["k"]).collect()} == {1: "a", 2: "B", 3: None, 4: "d", 9: "y"}
 
 
+def test_a_load_reads_only_its_months(spark, scratch):
+    path, key = f"{scratch}/table", ["station", "obs_date"]
+
+    def rows(*days: str):
+        return spark.createDataFrame([("A", dt.date.fromisoformat(day), float(i)) for i, day in enumerate(days)], "station string, obs_date date, v double")
+
+    stored.create_table(rows("2024-01-05", "2024-02-05", "2024-03-05"), path, key)
+    for name in glob.glob(f"{path}/*/{stored.MONTH}=202401/*.parquet"):
+        os.remove(os.path.join(os.path.dirname(name), f".{os.path.basename(name)}.crc"))
+        with open(name, "r+b") as damaged:  # its values are lost, its schema is not
+            damaged.seek(4)
+            damaged.write(bytes(60))
+    assert stored.upsert(rows("2024-03-01", "2024-02-05", "2024-02-06"), path, key) == (2, 1)
+    kept = stored.read_stored(spark, path, key, [202402, 202403])
+    assert {(r.obs_date.month, r.obs_date.day, r.v) for r in kept.collect()} == {(2, 5, 1.0), (2, 6, 2.0), (3, 1, 0.0), (3, 5, 2.0)}
+    assert re.search(r"PartitionFilters: \[[^\]]*month_no", kept._jdf.queryExecution().toString())
+
+
+def test_loads_at_the_same_time_do_not_mix(spark, scratch):
+    path = f"{scratch}/table"
+    stored.create_table(spark.createDataFrame([(0, "start")], "k long, v string"), path, ["k"])
+
+    def load(name: str) -> None:
+        stored.upsert(spark.createDataFrame([(k, name) for k in range(20)], "k long, v string"), path, ["k"])
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(load, "abcd"))
+    assert len({r.v for r in stored.read_stored(spark, path, ["k"]).collect()}) == 1
+
+
+def test_a_reading_out_of_range_does_not_stop_a_load(spark, scratch):
+    stations = spark.createDataFrame([(1, "A")], "station_id long, station_name string")
+    days = spark.createDataFrame([("A", dt.date(2024, 5, 1), *[9999.0] * 7), ("A", dt.date(2024, 5, 2), *[10.0] * 7)], CLEAN)
+    loaded = incoming_daily(days, stations, dt.datetime(2024, 6, 1)).orderBy("obs_date").collect()
+    assert [r.max_temp_c for r in loaded] == [None, 10] and [r.rain_mm for r in loaded] == [9999, 10]
+    assert monthly_aggregates(days, stations).first().avg_max_temp_c is None
+
+
+def test_a_late_file_changes_only_its_month(spark, scratch):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(90)]
+    before = [(name, day, *[float(i)] * 7) for name in "AB" for i, day in enumerate(days) if (name, day.month) != ("B", 2)]
+    after = [(name, day, *[i + 0.01 * (day.day == 3) + 5.0 * (name == "A" and i == 0)] * 7) for name in "AB" for i, day in enumerate(days)]
+    refresh.create_series_tables(spark.createDataFrame(before, CLEAN), scratch + "/series")
+    got = refresh.refresh_series(spark.createDataFrame(after, CLEAN), scratch + "/series").collect()
+    assert {(r.station_name, r.year, r.month, r.added_days, r.replaced_days, r.days_recorded) for r in got} == {("A", 2024, 1, 0, 1, 31), ("B", 2024, 2, 29, 0, 29)}
+    # equal to aggregating the whole daily table again, and only these two months were written
+    daily = stored.read_stored(spark, scratch + "/series/daily", refresh.DAILY_KEY)
+    monthly = stored.read_stored(spark, scratch + "/series/monthly", refresh.MONTH_KEY)
+    assert monthly.exceptAll(month_rows(daily, *refresh.MONTH_KEY)).isEmpty() and monthly.count() == 6
+    assert spark.read.parquet(scratch + "/series/monthly").where(F.col(stored.LOAD) > "000000001").count() == 2
+    assert refresh.refresh_series(spark.createDataFrame(after, CLEAN), scratch + "/series").isEmpty()
+
+
 def test_serving_tables_equal_the_single_loads_and_stay_after_a_second_load(spark, small, scratch):
     target = f"{scratch}/serving"
     stored.create_serving_tables(jobs._t(spark, small, "station_registry"), jobs._t(spark, small, "daily_loaded"), target)

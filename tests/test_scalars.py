@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from wxframe.functions.scalars import (
@@ -12,6 +13,7 @@ from wxframe.functions.scalars import (
     strict_dmy_date,
     to_number,
 )
+from wxframe.plans.serving import annual_summary_int
 
 
 def test_to_number(spark):
@@ -42,3 +44,14 @@ def test_rounding(spark):
     got = df.select(round_half_even(F.col("x")).alias("e"), round_half_up_int(F.col("x")).alias("u")).collect()
     assert [r.e for r in got][:2] == [0.12, 0.14]
     assert [r.u for r in got][2:4] == [-2, 3]
+
+
+@pytest.mark.parametrize("partitions", [1, 16, 200])
+def test_annual_means_do_not_depend_on_the_order_of_rows(spark, partitions):
+    # means of exactly 26.5 and -0.5 and a total of exactly 470.5
+    temps = [26.105, 26.895, 26.333, 26.667, 25.001, 27.999, 26.49, 26.51, 26.2, 26.8, 26.007, 26.993]
+    rain = [0.1, 0.2, 0.3, 39.9, 0.7, 58.8, 70.01, 80.49, 90.1, 99.9, 29.95, 0.05]
+    rows = [(1, 2024, t, t, t, r, t - 27, 0.07) for t, r in zip(temps, rain)]
+    display = spark.createDataFrame(rows, "station_id long, year int, temp_avg double, temp_max double, temp_min double, rainfall double, humidity double, wind_speed double")
+    row = annual_summary_int(display.repartition(partitions)).first()
+    assert (row.avg_temp, row.total_rain, row.avg_humidity, row.avg_wind) == (27, 471, 0, 0)

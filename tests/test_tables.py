@@ -12,7 +12,7 @@ from wxframe.config import FORECAST_MEASURES, MEASURES
 from wxframe.functions.scalars import to_number
 from wxframe.operators.ranking import dense_codes, global_row_number
 from wxframe.plans.alerts import alert_expiry
-from wxframe.plans.features import latest_windows, training_windows
+from wxframe.plans.features import expand_chunks, latest_windows, training_windows, window_chunks
 from wxframe.plans.stations import load_station_registry, upsert_daily_weather
 
 
@@ -56,6 +56,16 @@ def test_training_windows_match_brute_force(spark):
     assert latest[0].last_date == series[-1][1] and len(latest[0].x) == 60 and latest[0].x[-1][0] == series[-1][3]
 
 
+def test_window_chunks_store_each_day_about_once(spark):
+    rows, schema = _feature_rows(1000, 66)
+    df = spark.createDataFrame(rows, schema).select(*MEASURES, "station_id", "date", "split")
+    chunks = window_chunks(df, starts=256)
+    assert chunks.select(F.sum(F.size("x"))).first()[0] < 1000 + 4 * 66
+    got = expand_chunks(chunks, starts=256).orderBy("start_date").collect()
+    assert [w.start_date for w in got] == [rows[i][1] for i in range(1000 - 66)]
+    assert all(w.x[0][0] == i * 10 and w.x[-1][0] == (i + 59) * 10 and w.y[-1][0] == (i + 66) * 10 + 1 and len(w.y) == 7 for i, w in enumerate(got))
+
+
 REGISTRY_SCHEMA = (
     "station_id bigint, station_name string, display_name string, state string, latitude decimal(9,6), "
     "longitude decimal(9,6), elevation_m decimal(6,1), start_date date, end_date date, coverage_pct decimal(5,2)"

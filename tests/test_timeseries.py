@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from wxframe.operators.timeseries import add_lags, centered_mean, densify_daily, fill_daily_gaps, interpolate_limited
+from wxframe.operators.timeseries import add_lags, add_rolling, centered_mean, densify_daily, fill_daily_gaps, interpolate_limited
 
 D0 = dt.date(2024, 1, 1)
 
@@ -111,3 +113,19 @@ def test_two_pass_gap_filling_equals_densify_then_interpolate(spark):
     for col in ("x", "y"):
         a, b = two_pass[col], staged[col]
         assert ((a.isna() & b.isna()) | ((a - b).abs() < 1e-12)).all()
+
+
+def test_rolling_statistics_match_pandas(spark):
+    rng = np.random.default_rng(4)
+    values = np.round(rng.normal(20, 10, 400), 2)
+    values[100:150] = 7.77  # no spread at all
+    values[200:203] = 99_999.99
+    values[rng.random(400) < 0.1] = np.nan
+    frame = pd.DataFrame({"k": "a", "day": pd.date_range("2024-01-01", periods=400).date, "v": values})
+    df = spark.createDataFrame([(k, d, None if np.isnan(v) else float(v)) for k, d, v in frame.itertuples(index=False)], "k string, day date, v double")
+    got = add_rolling(df, "k", "day", ["v"], [7, 30]).orderBy("day").toPandas()
+    for w in (7, 30):
+        before = frame["v"].shift(1).rolling(w, min_periods=1)
+        assert np.allclose(got[f"v_rmean{w}"], before.mean(), atol=1e-6, equal_nan=True)
+        want = [np.nanstd(frame["v"][max(0, i - w) : i], ddof=1) if frame["v"][max(0, i - w) : i].count() > 1 else np.nan for i in range(400)]
+        assert np.allclose(got[f"v_rstd{w}"], want, atol=1e-6, equal_nan=True)

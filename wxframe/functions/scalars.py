@@ -33,6 +33,20 @@ def round_half_even(x: Column, digits: int = 2) -> Column:
     return F.rint(x * F.lit(scale)) / F.lit(scale)
 
 
+def exact_sum(x: Column) -> Column:
+    """Sum of numbers with at most three decimals, the same in every order of rows; null without values.
+
+    Numbers of 10^15 and more are left out.
+    """
+    return F.sum(x.try_cast("decimal(18,3)")).cast("double")
+
+
+def exact_mean(x: Column) -> Column:
+    """Mean of numbers with at most three decimals, from their :func:`exact_sum`."""
+    values = F.count(x.try_cast("decimal(18,3)"))
+    return exact_sum(x) / F.when(values > 0, values)
+
+
 def round_half_away(x: Column, digits: int = 2) -> Column:
     """Round half away from zero (the rounding of a decimal column on load)."""
     return F.round(x, digits)

@@ -25,6 +25,7 @@ from wxframe.plans import forecasting as _forecasting
 from wxframe.plans import heat as _heat
 from wxframe.plans import imputation as _imputation
 from wxframe.plans import nearest as _nearest
+from wxframe.plans import refresh as _refresh
 from wxframe.plans import serving as _serving
 from wxframe.plans import stations as _stations
 from wxframe.plans import stored as _stored
@@ -425,6 +426,22 @@ def database_load(spark: SparkSession, tables_dir: str, load_time: dt.datetime =
     return _stored.load_serving_tables(metadata, _clean(spark, tables_dir), target, load_time)
 
 
+def late_file_refresh(
+    spark: SparkSession, tables_dir: str, last_load: dt.datetime = dt.datetime(2026, 8, 7), last_month: int = 7, target: str | None = None
+) -> DataFrame:
+    """The station-months that changed since ``last_load``, after bringing the series tables under ``target`` up to date.
+
+    By default these are new tables that hold what had arrived by then, when stations had to reach ``last_month``.
+    """
+    lines = _t(spark, tables_dir, "obs_raw")
+    if target is None:
+        target = scratch_path(spark, "series-tables")
+        arrived = lines.where(F.col("ingested_at") <= F.lit(last_load))
+        before = _cleaning.clean_daily_series(arrived, _catalog.station_catalog(arrived, last_month))
+        _refresh.create_series_tables(materialize(before, spark, "clean-before"), target)
+    return _refresh.refresh_series(_clean(spark, tables_dir), target)
+
+
 # --- whole chains and models ------------------------------------------------------
 
 

@@ -136,12 +136,34 @@ def add_rolling(
 
     The current row is excluded; nulls are skipped; the standard deviation is
     the sample one (null with fewer than two values).
+
+    Each row gets the sums of all rows up to it, and a window's sums are the
+    difference of two of these, so a long window costs no more than a short one.
+    Values count with two decimals and as at most 100,000 in size, which keeps the
+    sums exact whole numbers.
     """
-    keys = _keys(key)
-    base = Window.partitionBy(*keys).orderBy(date)
-    means = [F.avg(m).over(base.rowsBetween(-w, -1)).alias(f"{m}_rmean{w}") for m in measures for w in windows]
-    stds = [F.stddev_samp(m).over(base.rowsBetween(-w, -1)).alias(f"{m}_rstd{w}") for m in measures for w in windows]
-    return df.select("*", *means, *stds)
+    rows = Window.partitionBy(*_keys(key)).orderBy(date)
+    so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    largest = F.lit(1e5)
+    cents = {m: F.round(F.when(F.abs(m) > largest, F.signum(m) * largest).otherwise(F.col(m)) * 100).cast("long") for m in measures}
+    sums = [
+        column
+        for m, x in cents.items()
+        for column in (
+            F.count(x).over(so_far).alias(f"{m}_n"),
+            F.sum(F.coalesce(x, F.lit(0))).over(so_far).alias(f"{m}_s"),
+            F.sum(F.coalesce(x * x, F.lit(0))).over(so_far).alias(f"{m}_q"),
+        )
+    ]
+    summed = df.select("*", F.struct(*sums).alias("_upto"))
+    ends = summed.select("*", *[F.lag("_upto", k).over(rows).alias(f"_upto{k}") for k in (1, *[w + 1 for w in windows])])
+    out = []
+    for m in measures:
+        for w in windows:
+            n, s, q = (F.col(f"_upto1.{m}_{part}") - F.coalesce(F.col(f"_upto{w + 1}.{m}_{part}"), F.lit(0)) for part in "nsq")
+            out.append(F.when(n > 0, s / n / 100).alias(f"{m}_rmean{w}"))
+            out.append(F.when(n > 1, F.sqrt((n * q - s * s) / (n * (n - 1))) / 100).alias(f"{m}_rstd{w}"))
+    return ends.select(*df.columns, *out)
 
 
 def fill_daily_gaps(

@@ -96,11 +96,11 @@ def load_forecasts(model_forecasts: DataFrame, existing: DataFrame | None = None
         "forecast_date",
         F.col("generated_at").cast("timestamp_ntz").alias("generated_at"),
         F.col("forecast_day").cast("smallint").alias("horizon_days"),
-        round_half_away(F.col("max_temp_c")).cast("decimal(5,2)").alias("pred_max_temp_c"),
-        round_half_away(F.col("min_temp_c")).cast("decimal(5,2)").alias("pred_min_temp_c"),
-        round_half_away(F.col("rain_mm")).cast("decimal(7,2)").alias("pred_rain_mm"),
-        round_half_away(hum).cast("decimal(5,2)").alias("pred_humidity_pct"),
-        round_half_away(F.col("wind_speed_ms")).cast("decimal(5,2)").alias("pred_wind_speed_ms"),
+        round_half_away(F.col("max_temp_c")).try_cast("decimal(5,2)").alias("pred_max_temp_c"),
+        round_half_away(F.col("min_temp_c")).try_cast("decimal(5,2)").alias("pred_min_temp_c"),
+        round_half_away(F.col("rain_mm")).try_cast("decimal(7,2)").alias("pred_rain_mm"),
+        round_half_away(hum).try_cast("decimal(5,2)").alias("pred_humidity_pct"),
+        round_half_away(F.col("wind_speed_ms")).try_cast("decimal(5,2)").alias("pred_wind_speed_ms"),
     )
     if existing is not None:
         incoming = existing.select(*incoming.columns).unionByName(incoming)

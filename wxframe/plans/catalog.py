@@ -6,7 +6,7 @@ station and the ``-YYYYMM.csv`` suffix names the month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxframe.config import AS_OF_MONTH, MIN_COVERAGE, MIN_MONTHS
@@ -49,15 +49,18 @@ def station_months(lines: DataFrame) -> DataFrame:
     )
 
 
-def station_months_from_files(spark, paths: str | list[str]) -> DataFrame:
-    """Distinct (station, full_path, month) from a listing of station files.
+def listed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The ``file_path`` of every file in ``paths`` and the folders below.
 
-    Only the file paths are read (the ``binaryFile`` source prunes the file
-    content when it is not selected), so cataloguing an archive costs a
-    listing, not a scan.
+    The ``binaryFile`` source opens no file when its content is not selected, so
+    this costs a listing, not a scan.
     """
-    files = spark.read.format("binaryFile").load(paths).select(F.col("path").alias("file_path"))
-    return station_months(files)
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths).select(F.col("path").alias("file_path"))
+
+
+def station_months_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Distinct (station, full_path, month) from a listing of station files."""
+    return station_months(listed_files(spark, paths))
 
 
 def catalog_from_months(

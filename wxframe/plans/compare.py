@@ -8,9 +8,11 @@ years or monthly rows before it meets it.
 from __future__ import annotations
 
 import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wxframe.functions.scalars import exact_mean
 from wxframe.operators.ranking import global_row_number
 from wxframe.plans.serving import annual_summary, annual_summary_int, month_measures, served_monthly, station_years
 
@@ -125,8 +127,9 @@ def compare_report(
     # ``chosen`` is a global aggregate of at most one row: its year is a scalar subquery.
     year_value = chosen.select(F.col("selected_year").cast("int")).scalar()
     picked = sides.withColumn("selected_year", year_value).where(F.col("selected_year").isNotNull())
-    monthly = served_monthly(daily.join(sides.select("station_id"), "station_id", "left_semi"))
-    rows = month_measures(monthly).join(picked, "station_id").where(F.col("year") == F.col("selected_year"))
+    # only the two stations' days of that year are aggregated
+    own = daily.where(F.year("obs_date") == year_value).join(sides.select("station_id"), "station_id", "left_semi")
+    rows = month_measures(served_monthly(own)).join(picked, "station_id")
     display = rows.select("side", "city_key", "station_id", "selected_year", "year", *DISPLAY_COLUMNS)
     summary = annual_summary(display, keys=("side",))
     return display.join(summary, "side").select("side", "city_key", "station_id", "selected_year", *DISPLAY_COLUMNS, *SUMMARY_COLUMNS)
@@ -182,7 +185,7 @@ def map_layer_scores(city_map: DataFrame, daily: DataFrame, year: int) -> DataFr
     own = daily.where(F.col("obs_date").between(dt.date(year, 1, 1), dt.date(year, 12, 31))).join(cities.select("station_id"), "station_id", "left_semi")
     monthly = served_monthly(own)
     display = month_measures(monthly)
-    means = display.groupBy("station_id").agg(*[F.avg(col).alias(layer) for layer, col, _, _ in MAP_LAYERS])
+    means = display.groupBy("station_id").agg(*[exact_mean(F.col(col)).alias(layer) for layer, col, _, _ in MAP_LAYERS])
     per_city = cities.join(means, "station_id", "left")
     stacked = ", ".join(f"'{layer}', `{layer}`, {lo}D, {hi}D" for layer, _, lo, hi in MAP_LAYERS)
     long = per_city.selectExpr("city_key", f"stack({len(MAP_LAYERS)}, {stacked}) AS (layer, mean, lo, hi)")

@@ -2,9 +2,9 @@
 WITH r AS ({compare_report}),
 s AS (
     SELECT side, city_key,
-           CAST(floor(avg(temp_avg) + 0.5) AS DOUBLE) AS avg_temp, max(temp_max) AS max_temp, min(temp_min) AS min_temp,
-           CAST(floor(sum(rainfall) + 0.5) AS DOUBLE) AS total_rain, CAST(floor(avg(humidity) + 0.5) AS DOUBLE) AS avg_humidity,
-           CAST(floor(avg(wind_speed) + 0.5) AS DOUBLE) AS avg_wind
+           CAST(floor(CAST(sum(CAST(temp_avg AS DECIMAL(18,3))) AS DOUBLE) / count(temp_avg) + 0.5) AS DOUBLE) AS avg_temp, max(temp_max) AS max_temp, min(temp_min) AS min_temp,
+           CAST(floor(CAST(sum(CAST(rainfall AS DECIMAL(18,3))) AS DOUBLE) + 0.5) AS DOUBLE) AS total_rain, CAST(floor(CAST(sum(CAST(humidity AS DECIMAL(18,3))) AS DOUBLE) / count(humidity) + 0.5) AS DOUBLE) AS avg_humidity,
+           CAST(floor(CAST(sum(CAST(wind_speed AS DECIMAL(18,3))) AS DOUBLE) / count(wind_speed) + 0.5) AS DOUBLE) AS avg_wind
     FROM r GROUP BY side, city_key
 ),
 long AS (

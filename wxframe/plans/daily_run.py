@@ -23,9 +23,9 @@ def create_forecast_tables(forecasts: DataFrame, target: str) -> None:
     ``forecasts`` gives the columns of delivered forecasts; none of its rows is stored.
     """
     loaded = load_forecasts(forecasts.limit(0))
-    create_table(loaded, f"{target}/forecasts")
-    create_table(heat_alerts(loaded, dt.date(2000, 1, 1), dt.datetime(2000, 1, 1)), f"{target}/alerts")
-    create_table(forecasts.limit(0).select("station_name", "generated_at", F.lit("").alias("reason")), f"{target}/skipped")
+    create_table(loaded, f"{target}/forecasts", FORECAST_KEY)
+    create_table(heat_alerts(loaded, dt.date(2000, 1, 1), dt.datetime(2000, 1, 1)), f"{target}/alerts", ALERT_KEY)
+    create_table(forecasts.limit(0).select("station_name", "generated_at", F.lit("").alias("reason")), f"{target}/skipped", SKIPPED_KEY)
 
 
 def forecast_for_storage(clean: DataFrame, registry: DataFrame, run_time: dt.datetime) -> DataFrame:

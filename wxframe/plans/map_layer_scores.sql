@@ -1,7 +1,7 @@
 -- Per supported city and map layer, the 2024 mean (whole number) and its colour-scale position.
 WITH disp AS ({month_measures}),
 means AS (
-    SELECT station_id, avg(temp_avg) AS temperature, avg(rainfall) AS rainfall, avg(humidity) AS humidity, avg(wind_speed) AS wind
+    SELECT station_id, CAST(sum(CAST(temp_avg AS DECIMAL(18,3))) AS DOUBLE) / count(temp_avg) AS temperature, CAST(sum(CAST(rainfall AS DECIMAL(18,3))) AS DOUBLE) / count(rainfall) AS rainfall, CAST(sum(CAST(humidity AS DECIMAL(18,3))) AS DOUBLE) / count(humidity) AS humidity, CAST(sum(CAST(wind_speed AS DECIMAL(18,3))) AS DOUBLE) / count(wind_speed) AS wind
     FROM disp WHERE year = 2024 GROUP BY station_id
 ),
 layers(layer, lo, hi) AS (VALUES ('temperature', 8.0, 24.0), ('rainfall', 3.0, 380.0), ('humidity', 40.0, 80.0), ('wind', 11.0, 24.0)),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxframe.functions.scalars import month_name, round_half_even, round_half_up_int
+from wxframe.functions.scalars import exact_mean, exact_sum, month_name, round_half_even, round_half_up_int
 from wxframe.operators.ranking import global_row_number
 
 DAILY_MEASURES = ["rain_mm", "max_temp_c", "min_temp_c", "max_humidity_pct", "min_humidity_pct", "avg_wind_speed_mps"]
@@ -31,16 +31,6 @@ MONTHLY_COLUMNS = [
 SUMMARY_COLUMNS = ["avg_temp", "max_temp", "min_temp", "total_rain", "avg_humidity", "avg_wind"]
 
 
-def _exact_mean(col: str) -> Column:
-    """Mean of a decimal column: exact decimal sum divided by the count.
-
-    Summing as decimal makes the result independent of summation order, so
-    it is the same on every run and partitioning.
-    """
-    c = F.col(col)
-    return F.sum(c).cast("double") / F.when(F.count(c) > 0, F.count(c))
-
-
 def served_monthly(daily: DataFrame) -> DataFrame:
     """Monthly rows per station, year and month present in the daily table.
 
@@ -52,12 +42,12 @@ def served_monthly(daily: DataFrame) -> DataFrame:
         F.year("obs_date").alias("year"),
         F.month("obs_date").alias("month"),
     ).agg(
-        round_half_even(_exact_mean("max_temp_c")).alias("avg_max_temp_c"),
-        round_half_even(_exact_mean("min_temp_c")).alias("avg_min_temp_c"),
-        round_half_even(F.coalesce(F.sum("rain_mm").cast("double"), F.lit(0.0))).alias("total_rain_mm"),
-        round_half_even(_exact_mean("min_humidity_pct")).alias("avg_min_humidity_pct"),
-        round_half_even(_exact_mean("max_humidity_pct")).alias("avg_max_humidity_pct"),
-        round_half_even(_exact_mean("avg_wind_speed_mps")).alias("avg_wind_speed_ms"),
+        round_half_even(exact_mean(F.col("max_temp_c"))).alias("avg_max_temp_c"),
+        round_half_even(exact_mean(F.col("min_temp_c"))).alias("avg_min_temp_c"),
+        round_half_even(F.coalesce(exact_sum(F.col("rain_mm")), F.lit(0.0))).alias("total_rain_mm"),
+        round_half_even(exact_mean(F.col("min_humidity_pct"))).alias("avg_min_humidity_pct"),
+        round_half_even(exact_mean(F.col("max_humidity_pct"))).alias("avg_max_humidity_pct"),
+        round_half_even(exact_mean(F.col("avg_wind_speed_mps"))).alias("avg_wind_speed_ms"),
         F.count(F.lit(1)).cast("bigint").alias("days_recorded"),
     )
 
@@ -105,24 +95,28 @@ def month_measures(monthly: DataFrame) -> DataFrame:
 def annual_summary(display: DataFrame, keys: tuple[str, ...] = ("station_id", "year")) -> DataFrame:
     """Per station and year, from display rows: means, extremes and rain total (2 decimals)."""
     return display.groupBy(*keys).agg(
-        round_half_even(F.avg("temp_avg")).alias("avg_temp"),
+        round_half_even(exact_mean(F.col("temp_avg"))).alias("avg_temp"),
         F.max("temp_max").alias("max_temp"),
         F.min("temp_min").alias("min_temp"),
-        round_half_even(F.sum("rainfall")).alias("total_rain"),
-        round_half_even(F.avg("humidity")).alias("avg_humidity"),
-        round_half_even(F.avg("wind_speed")).alias("avg_wind"),
+        round_half_even(exact_sum(F.col("rainfall"))).alias("total_rain"),
+        round_half_even(exact_mean(F.col("humidity"))).alias("avg_humidity"),
+        round_half_even(exact_mean(F.col("wind_speed"))).alias("avg_wind"),
     )
 
 
 def annual_summary_int(display: DataFrame, keys: tuple[str, ...] = ("station_id", "year")) -> DataFrame:
-    """Whole-number annual summary as shown on cards: x.5 rounds up."""
+    """Whole-number annual summary as shown on cards: x.5 rounds up.
+
+    Display values have at most three decimals and are summed exactly, so a mean of
+    exactly x.5 is one whatever the order of the rows.
+    """
     return display.groupBy(*keys).agg(
-        round_half_up_int(F.avg("temp_avg")).alias("avg_temp"),
+        round_half_up_int(exact_mean(F.col("temp_avg"))).alias("avg_temp"),
         F.max("temp_max").alias("max_temp"),
         F.min("temp_min").alias("min_temp"),
-        round_half_up_int(F.sum("rainfall")).alias("total_rain"),
-        round_half_up_int(F.avg("humidity")).alias("avg_humidity"),
-        round_half_up_int(F.avg("wind_speed")).alias("avg_wind"),
+        round_half_up_int(exact_sum(F.col("rainfall"))).alias("total_rain"),
+        round_half_up_int(exact_mean(F.col("humidity"))).alias("avg_humidity"),
+        round_half_up_int(exact_mean(F.col("wind_speed"))).alias("avg_wind"),
     )
 
 
@@ -265,10 +259,10 @@ def monthly_climatology(monthly: DataFrame) -> DataFrame:
     """
     return monthly.groupBy("station_id", F.col("month").cast("int").alias("month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("years"),
-        round_half_even(F.avg("avg_max_temp_c")).alias("normal_max_temp_c"),
-        round_half_even(F.avg("avg_min_temp_c")).alias("normal_min_temp_c"),
-        round_half_even(F.avg("total_rain_mm")).alias("normal_rain_mm"),
-        round_half_even(F.avg("avg_min_humidity_pct")).alias("normal_min_humidity_pct"),
-        round_half_even(F.avg("avg_max_humidity_pct")).alias("normal_max_humidity_pct"),
-        round_half_even(F.avg("avg_wind_speed_ms")).alias("normal_wind_speed_ms"),
+        round_half_even(exact_mean(F.col("avg_max_temp_c"))).alias("normal_max_temp_c"),
+        round_half_even(exact_mean(F.col("avg_min_temp_c"))).alias("normal_min_temp_c"),
+        round_half_even(exact_mean(F.col("total_rain_mm"))).alias("normal_rain_mm"),
+        round_half_even(exact_mean(F.col("avg_min_humidity_pct"))).alias("normal_min_humidity_pct"),
+        round_half_even(exact_mean(F.col("avg_max_humidity_pct"))).alias("normal_max_humidity_pct"),
+        round_half_even(exact_mean(F.col("avg_wind_speed_ms"))).alias("normal_wind_speed_ms"),
     )

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxframe.functions.scalars import normalize_key, round_half_away, round_half_even
+from wxframe.functions.scalars import exact_mean, exact_sum, normalize_key, round_half_away, round_half_even
 from wxframe.operators.ranking import global_row_number
 from wxframe.operators.scalar import one_row
 
@@ -130,12 +130,12 @@ def load_station_registry(existing: DataFrame, incoming: DataFrame) -> DataFrame
         "station_name",
         F.lit(None).cast("string").alias("display_name"),
         "state",
-        round_half_away(F.col("latitude"), 6).cast("decimal(9,6)").alias("latitude"),
-        round_half_away(F.col("longitude"), 6).cast("decimal(9,6)").alias("longitude"),
-        round_half_away(F.col("elevation_m"), 1).cast("decimal(6,1)").alias("elevation_m"),
+        round_half_away(F.col("latitude"), 6).try_cast("decimal(9,6)").alias("latitude"),
+        round_half_away(F.col("longitude"), 6).try_cast("decimal(9,6)").alias("longitude"),
+        round_half_away(F.col("elevation_m"), 1).try_cast("decimal(6,1)").alias("elevation_m"),
         "start_date",
         "end_date",
-        round_half_away(F.col("coverage_pct"), 2).cast("decimal(5,2)").alias("coverage_pct"),
+        round_half_away(F.col("coverage_pct"), 2).try_cast("decimal(5,2)").alias("coverage_pct"),
     )
     return existing.select(*REGISTRY_COLUMNS).unionByName(added)
 
@@ -160,16 +160,19 @@ def unmapped_rows(clean: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def incoming_daily(clean: DataFrame, ids: DataFrame, load_time: dt.datetime) -> DataFrame:
-    """The clean series as rows of the daily table; names without an id are dropped."""
+    """The clean series as rows of the daily table; names without an id are dropped.
+
+    A value too large for its column, such as a reading of 9999 degrees, becomes null.
+    """
     return map_station_ids(clean, ids).select(
         F.col("station_id").cast("bigint").alias("station_id"),
         "obs_date",
-        round_half_away(F.col("rain_mm")).cast("decimal(7,2)").alias("rain_mm"),
-        round_half_away(F.col("max_temp_c")).cast("decimal(5,2)").alias("max_temp_c"),
-        round_half_away(F.col("min_temp_c")).cast("decimal(5,2)").alias("min_temp_c"),
-        round_half_away(F.col("max_humidity_pct")).cast("decimal(5,2)").alias("max_humidity_pct"),
-        round_half_away(F.col("min_humidity_pct")).cast("decimal(5,2)").alias("min_humidity_pct"),
-        round_half_away(F.col("wind_speed_ms")).cast("decimal(5,2)").alias("avg_wind_speed_mps"),
+        round_half_away(F.col("rain_mm")).try_cast("decimal(7,2)").alias("rain_mm"),
+        round_half_away(F.col("max_temp_c")).try_cast("decimal(5,2)").alias("max_temp_c"),
+        round_half_away(F.col("min_temp_c")).try_cast("decimal(5,2)").alias("min_temp_c"),
+        round_half_away(F.col("max_humidity_pct")).try_cast("decimal(5,2)").alias("max_humidity_pct"),
+        round_half_away(F.col("min_humidity_pct")).try_cast("decimal(5,2)").alias("min_humidity_pct"),
+        round_half_away(F.col("wind_speed_ms")).try_cast("decimal(5,2)").alias("avg_wind_speed_mps"),
         F.lit(load_time).cast("timestamp_ntz").alias("loaded_at"),
     )
 
@@ -181,29 +184,26 @@ def upsert_daily_weather(existing: DataFrame, clean: DataFrame, ids: DataFrame,
     return kept.select(*[F.col(c).cast(incoming.schema[c].dataType) for c in DAILY_COLUMNS]).unionByName(incoming)
 
 
-def _mean2(col: str):
-    """Exact mean of a two-decimal measure (decimal sum over count), as double."""
-    c = F.col(col).cast("decimal(18,2)")
-    return F.sum(c).cast("double") / F.when(F.count(c) > 0, F.count(c))
-
+def month_rows(days: DataFrame, station: str, year: str, month: str) -> DataFrame:
+    """Monthly rows of a daily series: means, rain total (0 without values) and number of days.
 
-def monthly_aggregates(clean: DataFrame, ids: DataFrame) -> DataFrame:
-    """Monthly rows per station id, year and month of the clean series (2 decimals, ties to even)."""
-    rows = map_station_ids(clean, ids)
-    agg = rows.groupBy(
-        F.col("station_id").cast("bigint").alias("station_id"),
-        F.year("obs_date").cast("int").alias("station_year"),
-        F.month("obs_date").cast("int").alias("station_month"),
-    ).agg(
-        round_half_even(_mean2("max_temp_c")).cast("decimal(5,2)").alias("avg_max_temp_c"),
-        round_half_even(_mean2("min_temp_c")).cast("decimal(5,2)").alias("avg_min_temp_c"),
-        round_half_even(F.coalesce(F.sum(F.col("rain_mm").cast("decimal(18,2)")).cast("double"), F.lit(0.0))).cast("decimal(9,2)").alias("total_rain_mm"),
-        round_half_even(_mean2("min_humidity_pct")).cast("decimal(5,2)").alias("avg_min_humidity_pct"),
-        round_half_even(_mean2("max_humidity_pct")).cast("decimal(5,2)").alias("avg_max_humidity_pct"),
-        round_half_even(_mean2("wind_speed_ms")).cast("decimal(6,2)").alias("avg_wind_speed_ms"),
+    Values have two decimals, ties go to even, and those too large for their column are null.
+    """
+    return days.groupBy(station, F.year("obs_date").cast("int").alias(year), F.month("obs_date").cast("int").alias(month)).agg(
+        round_half_even(exact_mean(F.col("max_temp_c"))).try_cast("decimal(5,2)").alias("avg_max_temp_c"),
+        round_half_even(exact_mean(F.col("min_temp_c"))).try_cast("decimal(5,2)").alias("avg_min_temp_c"),
+        round_half_even(F.coalesce(exact_sum(F.col("rain_mm")), F.lit(0.0))).try_cast("decimal(9,2)").alias("total_rain_mm"),
+        round_half_even(exact_mean(F.col("min_humidity_pct"))).try_cast("decimal(5,2)").alias("avg_min_humidity_pct"),
+        round_half_even(exact_mean(F.col("max_humidity_pct"))).try_cast("decimal(5,2)").alias("avg_max_humidity_pct"),
+        round_half_even(exact_mean(F.col("wind_speed_ms"))).try_cast("decimal(6,2)").alias("avg_wind_speed_ms"),
         F.count(F.lit(1)).cast("int").alias("days_recorded"),
     )
-    return agg
+
+
+def monthly_aggregates(clean: DataFrame, ids: DataFrame) -> DataFrame:
+    """:func:`month_rows` of the clean series per station id; names without an id are dropped."""
+    rows = map_station_ids(clean, ids).withColumn("station_id", F.col("station_id").cast("bigint"))
+    return month_rows(rows, "station_id", "station_year", "station_month")
 
 
 # ---------------------------------------------------------------------------

@@ -114,11 +114,13 @@ def read_station_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
     Each file is small (one station-month), so it is read whole, split into
     numbered lines and the preamble dropped; fields are parsed with Spark's
     CSV parser.  ``ingested_at`` is the file's modification time.  Files are
-    decoded as latin-1, the encoding the station archive uses.
+    decoded as latin-1, the encoding the station archive uses.  A file that can't
+    be read contributes no lines.
     """
     schema = ", ".join(f"`{c}` STRING" for c in RAW_COLUMNS)
     raw = (
         spark.read.format("binaryFile")
+        .option("ignoreCorruptFiles", "true")
         .load(paths)
         .select(
             F.col("path").alias("file_path"),
@@ -134,7 +136,7 @@ def read_station_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
     parsed = numbered.select(
         "file_path",
         (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.from_csv("line", schema).alias("f"),
+        F.from_csv("line", schema, {"escape": '"'}).alias("f"),
         F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
     )
     return parsed.select(
