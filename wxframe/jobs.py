@@ -397,8 +397,8 @@ LOAD_TIME = dt.datetime(2026, 11, 1)
 
 
 def _station_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The id of every station name, written once because loads use it several times."""
-    return materialize(_stations.name_to_id(load_station_registry(spark, tables_dir)), spark, "station-ids")
+    """The id of every station name after the station load."""
+    return _stations.station_ids(_t(spark, tables_dir, "station_registry"), station_list(spark, tables_dir))
 
 
 def upsert_daily_weather(spark: SparkSession, tables_dir: str, load_time: dt.datetime = LOAD_TIME) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxframe.functions.scalars import exact_mean, exact_sum, normalize_key, round_half_away, round_half_even
-from wxframe.operators.ranking import global_row_number
 from wxframe.operators.scalar import one_row
 
 SITE_COLUMNS = ["latitude", "longitude", "state", "elevation_m", "start_year", "end"]
@@ -110,23 +109,27 @@ def unmatched_sites(metadata: DataFrame) -> DataFrame:
     return metadata.where(" OR ".join(f"{c} IS NULL" for c in fields)).select("id", "station_name", missing.alias("missing"))
 
 
-def load_station_registry(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The station table after inserting new names; existing rows are kept as they are.
+def _new_stations(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Incoming rows of new names, one for each, with a ``station_id`` above the existing ones.
 
-    Among incoming rows sharing a new name the smallest id wins.  New names
-    get ids above the current maximum, numbered in (incoming id, name) order
-    with a distributed global numbering; the maximum is a scalar subquery.
+    Among rows that share a name the smallest id wins; ids follow the order of
+    (incoming id, name).  One task numbers the new stations, which are few.
     """
-    new = (
-        incoming.join(existing.select("station_name"), "station_name", "left_anti")
-        .withColumn("_r", F.row_number().over(Window.partitionBy("station_name").orderBy(F.col("id").asc_nulls_last())))
-        .where(F.col("_r") == 1)
-        .drop("_r")
-    )
-    numbered = global_row_number(new, ["id", "station_name"], "_pos")
+    first = Window.partitionBy("station_name").orderBy(F.col("id").asc_nulls_last())
+    new = incoming.join(existing.select("station_name"), "station_name", "left_anti").withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r")
     top = one_row(existing.agg(F.coalesce(F.max("station_id"), F.lit(0)).alias("max_id")))["max_id"]
-    added = numbered.select(
-        (top + F.col("_pos")).cast("bigint").alias("station_id"),
+    return new.withColumn("station_id", (top + F.row_number().over(Window.orderBy("id", "station_name"))).cast("bigint"))
+
+
+def station_ids(existing: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(station_name, station_id) as after :func:`load_station_registry`, without locating the new stations."""
+    return name_to_id(existing).union(name_to_id(_new_stations(existing, wanted.select("id", "station_name"))))
+
+
+def load_station_registry(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The station table after inserting new names; existing rows are kept as they are."""
+    added = _new_stations(existing, incoming).select(
+        "station_id",
         "station_name",
         F.lit(None).cast("string").alias("display_name"),
         "state",

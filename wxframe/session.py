@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at any scale: adaptive execution re-plans
 # joins from runtime sizes, splits skewed shuffle partitions and coalesces
-# small ones.
+# small ones.  The JVM never compiles methods of more than 8,000 bytes of code, so
+# operators on wide tables run faster when Spark splits theirs.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
 }
 
