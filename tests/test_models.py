@@ -10,7 +10,7 @@ import numpy as np
 from wxframe.config import FORECAST_MEASURES, MEASURES
 from wxframe.plans.alerts import heat_alerts
 from wxframe.plans.forecasting import batch_score, last_value_model
-from wxframe.plans.imputation import model_impute_series
+from wxframe.plans.imputation import imputation_error, model_impute_series
 
 
 def test_heat_alerts_pick_tomorrow_above_forty(spark):
@@ -63,6 +63,22 @@ def test_model_impute_fills_observed_measures_only(spark):
     assert out[out.station_name == "A"][MEASURES[4]].notna().all()
 
 
+def test_imputation_error_judges_the_days_out_of_reach(spark):
+    # two made-up years; every measure rises by a tenth a day, so a straight line is exact; B has no humidity
+    rows = []
+    for name in ("A", "B"):
+        for i in range(731):
+            values = [f"{10 + i / 10:.1f}"] * len(MEASURES)
+            if name == "B":
+                values[4] = None
+            rows.append((name, dt.date(2023, 1, 1) + dt.timedelta(days=i), *values))
+    combined = spark.createDataFrame(rows, "station_name string, obs_date date, " + ", ".join(f"{m} string" for m in MEASURES))
+    got = {r.measure: r for r in imputation_error(combined).collect()}
+    # ten hidden days in each of twelve even months, of which four are more than three days from a known one
+    assert {m: r.n_values for m, r in got.items()} == {m: 48 if m == MEASURES[4] else 96 for m in MEASURES}
+    assert all(r.line_mae < 1e-6 and r.model_mae < 5 for r in got.values())
+
+
 def test_heat_alerts_job_matches_sql_apart_from_ids(spark, data_dir):
     from tests.compare import compare, duck
     from wxframe import jobs

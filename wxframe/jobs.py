@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxframe.functions.scalars import clip_lower
 from wxframe.plans import alerts as _alerts
 from wxframe.plans import catalog as _catalog
 from wxframe.plans import cleaning as _cleaning
@@ -30,6 +31,7 @@ from wxframe.plans import serving as _serving
 from wxframe.plans import stations as _stations
 from wxframe.plans import stored as _stored
 from wxframe.plans import trained_forecast as _trained
+from wxframe.plans import window_model as _window_model
 from wxframe.session import materialize, scratch_path
 from wxframe.sources import site_list as _sites
 from wxframe.sources import station_files as _files
@@ -293,18 +295,33 @@ def forecast_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _forecasting.forecast_rows(clean, _features.station_codes(clean))
 
 
-def batch_score(spark: SparkSession, tables_dir: str, model_factory=None) -> DataFrame:
-    """Forecasts of every station from its latest test window, in original units; without a model, a persistence model."""
+def batch_score(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Forecasts of every station from its latest test window, in original units, by the model saved in ``model_dir``.
+
+    Without a folder, a model is trained on the training split and saved first.
+    """
     clean = _clean(spark, tables_dir)
-    codes, stats = _features.station_codes(clean), _features.normalisation_stats(clean)
-    features = _features.feature_table(clean, codes=codes, stats=stats)
-    cols = [c for c in features.columns if c not in ("date", "split")]
-    factory = model_factory or _forecasting.last_value_model([cols.index(m) for m in _features.FORECAST_MEASURES])
-    scored = _forecasting.denormalise(_forecasting.batch_score(_features.latest_windows(features), factory), stats)
+    codes, stats = materialize(_features.station_codes(clean), spark, "codes"), materialize(_features.normalisation_stats(clean), spark, "stats")
+    features = materialize(_features.feature_table(clean, codes=codes, stats=stats), spark, "features")
+    if model_dir is None:
+        model_dir = scratch_path(spark, "window-model")
+        _window_model.save(_window_model.train(_window_model.window_rows(features, "train")), spark, model_dir)
+    columns = [c for c in features.columns if c not in ("date", "split")]
+    model = _window_model.window_predictor(_window_model.load(spark, model_dir), spark, columns)
+    scored = _forecasting.denormalise(_forecasting.batch_score(_features.latest_windows(features), model), stats)
+    scored = scored.withColumn("rain_mm", clip_lower(F.col("rain_mm")))
     dated = scored.withColumn("forecast_date", F.date_add("last_date", F.col("forecast_day"))).withColumnRenamed("last_date", "last_known_date")
     return dated.join(codes, "station_id").select("station_id", *_forecasting.FORECAST_COLUMNS)
 
 
+def retrain_forecast_model(spark: SparkSession, tables_dir: str, known_until: dt.date = dt.date(2022, 1, 1), out_dir: str | None = None) -> DataFrame:
+    """Errors of a saved forecasting model and of the same trained further; the better one is kept under ``out_dir``."""
+    clean = _clean(spark, tables_dir)
+    stats = materialize(_features.normalisation_stats(clean), spark, "stats")
+    features = materialize(_features.feature_table(clean, stats=stats), spark, "features")
+    return _window_model.retrain(features, stats, out_dir or scratch_path(spark, "window-models"), known_until)
+
+
 def train_and_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the forecasting model, save it, and forecast every test window with the saved model.
 
@@ -449,6 +466,11 @@ def model_impute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _imputation.model_impute_series(_clean(spark, tables_dir))
 
 
+def imputation_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the imputation on hidden days, next to that of straight lines."""
+    return _imputation.imputation_error(materialize(combine_station_files(spark, tables_dir), spark, "combined"))
+
+
 def etl_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, imputation: bool = False) -> DataFrame:
     """The whole batch chain; outputs go to ``out_dir`` (default: a fresh folder under the checkpoint root)."""
     target = out_dir or scratch_path(spark, "etl-run")
