@@ -61,6 +61,31 @@ def test_near_duplicates_match_all_pairs(docs, texts, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_links_near_the_limit_match_all_pairs(spark):
+    # one original, many edited copies of it around the limit, and copies of some of these
+    rng = random.Random(8)
+    original = [f"w{i}" for i in range(120)]
+
+    def edited(words: list[str], edits: int) -> list[str]:
+        words = list(words)
+        for _ in range(edits):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(40)}"
+        return words
+
+    copies = [edited(original, rng.randint(0, 9)) for _ in range(150)]
+    copies += [edited(copy, rng.randint(1, 4)) for copy in copies[:60]] + [copy[: rng.randint(80, 120)] for copy in copies[60:90]]
+    texts = [" ".join(words) for words in copies]
+    sets = [_shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) if 100 * len(x & y) >= 75 * len(x | y)]
+    while any(group[a] != group[b] for a, b in links):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    assert 5 < len(set(group)) < 150
+    docs = spark.createDataFrame([(i, t, "a", "s", None) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == dict(enumerate(group))
+
+
 def test_exact_duplicates(docs, texts, none):
     got = exact_duplicates.exact_duplicates(docs).collect()
     same = {i: [j for j, u in enumerate(texts) if (u or "") == (t or "")] for i, t in enumerate(texts)}

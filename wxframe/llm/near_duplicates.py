@@ -2,19 +2,20 @@
 
 A signature holds ``SYMBOLS`` minima of a text's five-word shingles, cut to 16
 bits.  It is split into ``CHUNKS`` chunks.  If two signatures differ in at most
-``MAX_DISTANCE = 2 * CHUNKS - 1`` symbols, some chunk differs in one symbol at
+``2 * CHUNKS - 1`` symbols, some chunk differs in one symbol at
 most, so they share a key made of that chunk without one of its symbols.  Keys
 for every chunk and every left-out symbol therefore find all pairs within the
 distance.  Two texts with similarity 0.75 differ by 12 of 48 symbols on
-average, and by more than 23 once in several thousand pairs.
+average; beyond 23 they still share a key in all but one of ten million cases.
 
 Texts with equal shingle sets are handled as one.  A group of near copies would
-share most keys, so pairs are formed in two steps: first each text is compared
-with the one text that it shares most keys with, among the smallest doc_id of
-each key; then only texts that share a key but are not connected yet are paired.
-Shingles that no other of these texts has can't be shared, so a text with too
-many of them is not paired with texts of its size.  Every link is confirmed on
-the full shingle sets.
+share most keys, so texts are not paired with each other at once.  Each is first
+compared with the one text that it shares most keys with, among the smallest
+doc_id of each key.  Texts that share a key but are not connected yet are then
+described by their differences from one of them, the pivot.  Two texts that are
+similar, while one of them is not similar to the pivot, differ from it in many of
+the same shingles; only texts for which that is possible are compared.  Every link
+is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -27,12 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxframe.llm.components import connected_components
-from wxframe.llm.text_arrays import mix, shingle_set, word_hashes
+from wxframe.llm.text_arrays import mix, shingle_set, small_slices, word_hashes
 from wxframe.session import materialize
 
 SYMBOLS = 48
 CHUNKS = 12
-MAX_DISTANCE = 2 * CHUNKS - 1
 MIN_SIMILARITY_PCT = 75
 # doc_ids are thinned out by a broadcast list of this many numbers at most before texts are shuffled
 ID_BUCKETS = 1 << 20
@@ -49,41 +49,64 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return (mix(low) & np.uint64(0xFFFF)).astype(np.int32)
 
 
+def _sets(texts: pa.Array) -> list[np.ndarray]:
+    words, first = word_hashes(texts)
+    return [shingle_set(words[i:j]) for i, j in zip(first[:-1], first[1:])]
+
+
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-            words, first = word_hashes(part["text"])
-            sets = [shingle_set(words[a:b]) for a, b in zip(first[:-1], first[1:])]
-            columns = [
-                part["doc_id"],
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                pa.array(np.array([np.bitwise_xor.reduce(mix(s)) if len(s) else 0 for s in sets], np.uint64).view(np.int64)),
-                pa.array([_signature(s) if len(s) else None for s in sets], pa.list_(pa.int32())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_sum", "set_xor", "signature"])
+    for part in small_slices(batches, "text"):
+        sets = _sets(part["text"])
+        columns = [
+            part["doc_id"],
+            pa.array([len(s) for s in sets], pa.int64()),
+            pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
+            pa.array(np.array([np.bitwise_xor.reduce(mix(s)) if len(s) else 0 for s in sets], np.uint64).view(np.int64)),
+            pa.array([_signature(s) if len(s) else None for s in sets], pa.list_(pa.int32())),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_sum", "set_xor", "signature"])
+
+
+def _set_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[np.ndarray]]]:
+    for part in small_slices(small_slices(batches, "text_a"), "text_b"):
+        yield part, _sets(part["text_a"]), _sets(part["text_b"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in (batch.slice(i, 200) for i in range(0, len(batch), 200)):
-            sides = []
-            for column in ("text_a", "text_b"):
-                words, first = word_hashes(part[column])
-                sides.append([shingle_set(words[i:j]) for i, j in zip(first[:-1], first[1:])])
-            shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides)], np.int64)
-            union = np.array([len(x) + len(y) for x, y in zip(*sides)], np.int64) - shared
-            yield part.select(["a", "b"]).filter(pa.array(100 * shared >= MIN_SIMILARITY_PCT * union))
-
-
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in (batch.slice(i, 200) for i in range(0, len(batch), 200)):
-            words, first = word_hashes(part["text"])
-            sets = [shingle_set(words[a:b]) for a, b in zip(first[:-1], first[1:])]
-            owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-            shingle = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(owner)), pa.array(shingle)], ["doc_id", "shingle"])
+    for part, left, right in _set_pairs(batches):
+        shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right)], np.int64)
+        union = np.array([len(x) + len(y) for x, y in zip(left, right)], np.int64) - shared
+        yield part.select(["a", "b"]).filter(pa.array(100 * shared >= MIN_SIMILARITY_PCT * union))
+
+
+_DIFFERENCES = "pivot long, doc_id long, component long, similar boolean, n long, differing long, shingle long, rest long, early boolean"
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles in which each text ``a`` differs from its pivot ``b``, as far as they may decide a link.
+
+    Sets x and y of similarity 0.75 differ in at most (|x| + |y|) / 7 shingles, so
+    their differences from a pivot have at least half of what is over that in common.
+    In a fixed order of shingles, the first common one leaves at least so many in
+    both lists: ``rest`` counts the shingles from this one on.  What the pivot lacks
+    comes first, since that is rarely shared.  ``early`` shingles are those that can
+    be the first in common with a text that is not similar to the pivot.
+    """
+    schema = pa.schema([(n, {"long": pa.int64(), "boolean": pa.bool_()}[k]) for n, k in (c.split() for c in _DIFFERENCES.split(", "))])
+    for part, texts, pivots in _set_pairs(batches):
+        for i, (x, pivot) in enumerate(zip(texts, pivots)):
+            order = np.concatenate([np.setdiff1d(x, pivot, assume_unique=True), np.setdiff1d(pivot, x, assume_unique=True)])
+            size = len(order)
+            similar = 7 * size <= len(x) + len(pivot)
+            rest = size - np.arange(size)
+            early = rest > (7 * size + len(pivot) - len(x)) // 14
+            useful = early if similar else rest >= -((len(x) + len(pivot) - 7 * size - 6) // 14)
+            count = max(1, int(useful.sum()))  # a text without differences still has its row
+            same = {"pivot": part["b"][i], "doc_id": part["a"][i], "component": part["component"][i], "similar": similar, "n": len(x), "differing": size}
+            columns = {name: pa.repeat(pa.scalar(value, schema.field(name).type) if not isinstance(value, pa.Scalar) else value, count) for name, value in same.items()}
+            columns["shingle"] = pa.array(order[useful].view(np.int64)) if size else pa.nulls(1, pa.int64())
+            columns["rest"], columns["early"] = (pa.array(rest[useful]), pa.array(early[useful])) if size else (pa.array([0]), pa.array([False]))
+            yield pa.RecordBatch.from_pydict(columns, schema)
 
 
 def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
@@ -93,26 +116,19 @@ def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").withColumn("bucket", bucket).join(F.broadcast(needed), "bucket", "left_semi").drop("bucket")
 
 
-def _confirmed(pairs: DataFrame, marks: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) within the signature distance whose full shingle sets are similar enough."""
-    spark = docs.sparkSession
-    signed = marks.select("doc_id", "signature")
-    differing = F.aggregate(F.zip_with("sign_a", "sign_b", lambda x, y: F.when(x == y, 0).otherwise(1)), F.lit(0), lambda s, x: s + x)
-    pairs = (
-        pairs.join(signed.select(F.col("doc_id").alias("a"), F.col("signature").alias("sign_a")), "a")
-        .join(signed.select(F.col("doc_id").alias("b"), F.col("signature").alias("sign_b")), "b")
-        .where(differing <= MAX_DISTANCE)
-        .select("a", "b")
-    )
-    pairs = materialize(pairs, spark, "candidate-pairs")
+def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with their texts; they are read several times and should be a stored table."""
     texts = _texts_of(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), docs)
-    return (
-        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(_similar, "a long, b long")
+    return pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
+        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
 
 
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    return _with_texts(materialize(pairs, docs.sparkSession, "candidate-pairs"), docs).mapInArrow(_similar, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -144,25 +160,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     votes = shared.where("doc_id > lowest").groupBy("doc_id", "lowest").agg(F.count(F.lit(1)).alias("votes"))
     nearest = votes.groupBy(F.col("doc_id").alias("a")).agg(F.max_by("lowest", F.struct("votes", "lowest")).alias("b"))
-    links = materialize(_confirmed(nearest, distinct, docs), spark, "near-links")
+    links = materialize(_confirmed(nearest, docs), spark, "near-links")
 
     joined = connected_components(links)
     grouped = shared.join(joined, shared["doc_id"] == joined["node"], "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    grouped = materialize(grouped.join(mixed, "key"), spark, "open-keys")
-    texts = _texts_of(grouped.select("doc_id"), docs).join(grouped.select("doc_id").distinct(), "doc_id", "left_semi")
-    owners = texts.mapInArrow(_shingles, "doc_id long, shingle long").groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-    own = owners.where("doc_id = last").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
-    sizes = distinct.select("doc_id", "n_shingles").join(own, "doc_id", "left").select("doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common"))
-    grouped = materialize(grouped.join(sizes, "doc_id"), spark, "open-sizes")
-    other = grouped.select("key", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "n_shingles", "common")])
-    # an intersection is no larger than what either text has in common with any other
-    possible = F.least("common", "other_common") * (100 + MIN_SIMILARITY_PCT) >= (F.col("n_shingles") + F.col("other_n_shingles")) * MIN_SIMILARITY_PCT
-    rest = grouped.join(other, "key").where((F.col("component") < F.col("other_component")) & possible)
-    rest = rest.select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct()
-    links = links.union(_confirmed(rest, distinct, docs))
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("pivot"), F.max("component").alias("last")).where("pivot < last").select("key", "pivot")
+    members = grouped.join(mixed, "key").where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"), "component").distinct()
+    members = materialize(members, spark, "open-texts")
+    differences = materialize(_with_texts(members, docs).mapInArrow(_differences, _DIFFERENCES), spark, "differences")
+    near_pivot = differences.where("similar").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
+    one = differences.where("early").alias("x")
+    other = differences.where("not similar and shingle is not null").alias("y")
+    in_common = F.least("x.rest", "y.rest") * 14 >= (F.col("x.differing") + F.col("y.differing")) * 7 - F.col("x.n") - F.col("y.n")
+    # of two texts that are both far from the pivot, one order is enough
+    once = F.col("x.similar") | (F.col("x.doc_id") < F.col("y.doc_id"))
+    same_key = (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.shingle") == F.col("y.shingle"))
+    rest = one.join(other, same_key & (F.col("x.component") != F.col("y.component")) & once & in_common)
+    rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    links = links.union(near_pivot).union(_confirmed(rest, docs))
 
     components = connected_components(links).withColumnRenamed("node", "first")
     component = F.coalesce("component", "first", "doc_id")
