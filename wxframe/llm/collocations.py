@@ -35,7 +35,7 @@ TOP = 2000
 CONTAINED_PCT = 80
 SCORE_SCALE = 2_000_000
 
-_SLICE = 16 << 20
+_SLICE = 8 << 20
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", 10, 11, 12, 13])
 _GAP = _BREAK | np.isin(np.arange(256), [9, 32])
 
