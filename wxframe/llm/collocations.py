@@ -103,12 +103,14 @@ def _mine(docs: DataFrame, sizes: list[int], bits: dict[int, Broadcast], min_cou
         for batch in small_slices(batches, "text", _SLICE):
             phrases = _Phrases(batch)
             for size in sizes:
-                found, counts = np.unique(_hopeful(phrases, size, bits)[1], return_counts=True)
-                columns = [np.full(len(found), size, np.int8), np.full(len(found), part, np.int8), found.view(np.int64), counts]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["size", "part", "phrase", "n"])
+                # half of the hash is enough: phrases that share it are counted together, so none is missed
+                found, counts = np.unique(_hopeful(phrases, size, bits)[1].astype(np.uint32), return_counts=True)
+                columns = [np.full(len(found), size * PARTS + part, np.int16), found.view(np.int32), counts]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["part", "phrase", "n"])
 
     local = -(-min_count // PARTS)
-    mined = docs.mapInArrow(count, "size byte, part byte, phrase long, n long").groupBy("size", "phrase", "part").agg(F.sum("n").alias("n")).where(F.col("n") >= local)
+    mined = docs.mapInArrow(count, "part short, phrase int, n long").groupBy("phrase", "part").agg(F.sum("n").alias("n")).where(F.col("n") >= local)
+    mined = mined.select("phrase", F.floor(F.col("part") / PARTS).cast("int").alias("size"), "n")
     withheld = (PARTS - F.count(F.lit(1))) * (local - 1)
     candidates = mined.groupBy("size", "phrase").agg((F.sum("n") + withheld).alias("most")).where(F.col("most") >= min_count)
     # the same place as in the tasks; Spark counts the places of a bitmap from 1
