@@ -18,10 +18,12 @@ from wxframe.plans import alerts as _alerts
 from wxframe.plans import catalog as _catalog
 from wxframe.plans import cleaning as _cleaning
 from wxframe.plans import compare as _compare
+from wxframe.plans import correction as _correction
 from wxframe.plans import daily_run as _daily_run
 from wxframe.plans import etl as _etl
 from wxframe.plans import evaluation as _evaluation
 from wxframe.plans import features as _features
+from wxframe.plans import file_quality as _file_quality
 from wxframe.plans import forecasting as _forecasting
 from wxframe.plans import heat as _heat
 from wxframe.plans import imputation as _imputation
@@ -61,6 +63,10 @@ def bad_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _files.bad_file_report(_t(spark, tables_dir, "obs_raw"))
 
 
+def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _file_quality.file_quality_report(_t(spark, tables_dir, "obs_raw"))
+
+
 def combine_station_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cleaning.combine_station_files(_t(spark, tables_dir, "obs_raw"))
 
@@ -214,6 +220,10 @@ def load_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _alerts.load_forecasts(_t(spark, tables_dir, "model_forecasts"))
 
 
+def corrected_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _correction.corrected_forecasts(_t(spark, tables_dir, "model_forecasts"), clean_daily_series(spark, tables_dir))
+
+
 def heat_alerts(
     spark: SparkSession,
     tables_dir: str,
