@@ -8,6 +8,9 @@ at most steps.  Sampled notes therefore form a hash that near copies often
 share; ``REPEATS`` walks with other random bits make it likely that one of them
 does.  Windows are sized by the items and begin at a word that begins an item's
 window.  Every match is verified by the exact edit distance.
+
+With ``MAX_EDIT_SHARE`` of its words edited at random, an item of any length is
+found in at least ``TARGET_RECALL`` of all cases; a copy without edits always.
 """
 
 from __future__ import annotations
@@ -23,8 +26,12 @@ from pyspark.sql import functions as F
 
 from wxframe.llm.text_arrays import mix, small_slices, word_hashes
 
+# What the number of walks and the longest window are chosen for.
+TARGET_RECALL = 0.9
 REPEATS = 12
 SAMPLED_STEPS = 2
+# Two walks that meet a difference every few words seldom keep in step for longer.
+MAX_WINDOW = 16
 # Word insertions, deletions and replacements allowed, as a share of the item's words.
 MAX_EDIT_SHARE = 0.25
 # Fewer words identify no item.
@@ -87,8 +94,8 @@ class _Items:
 
     @staticmethod
     def _size(start: int, end: int) -> int:
-        """Words in an item's windows: the largest power of two in half of the item."""
-        return 1 << ((end - start + 1) // 2).bit_length() - 1
+        """Words in an item's windows: the largest power of two in half of the item, up to ``MAX_WINDOW``."""
+        return min(MAX_WINDOW, 1 << ((end - start + 1) // 2).bit_length() - 1)
 
     def find(self, words: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
         """(text, item) -> (fewest edits, first word) for all items found in texts whose words are given."""
