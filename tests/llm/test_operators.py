@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -156,6 +157,33 @@ def test_leaks_are_found_with_edits(spark, docs, texts, none):
     assert benchmark_leaks.find_leaks(none, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("n_words", [8, 20, 50, 200, 800])
+def test_much_edited_items_of_any_length_are_found(spark, n_words):
+    rng = random.Random(n_words)
+    vocabulary = [f"v{i}" for i in range(3000)]
+    often = [1 / (i + 5) for i in range(3000)]
+    items = [rng.choices(vocabulary, often, k=n_words) for _ in range(60)]
+
+    def edited(words: list[str]) -> list[str]:
+        words = list(words)
+        for _ in range(int(benchmark_leaks.MAX_EDIT_SHARE * n_words)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = rng.choice([[], [rng.choice(vocabulary)]])
+        return words
+
+    texts = [" ".join([*rng.choices(vocabulary, often, k=40), *edited(item), *rng.choices(vocabulary, often, k=40)]) for item in items]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()}
+    assert sum((i, i) in found for i in range(60)) >= benchmark_leaks.TARGET_RECALL * 60
+
+
+def test_no_benchmark_finds_nothing(spark, docs, texts):
+    benchmark = spark.createDataFrame([], "item_id long, text string")
+    assert benchmark_leaks.find_leaks(docs, benchmark).count() == 0
+    assert benchmark_leaks.drop_leaking(docs, benchmark).count() == len(texts)
+
+
 def test_edit_distance_to_a_stretch():
     assert benchmark_leaks.edit_distance(np.array([1, 2, 3, 4]), np.array([9, 1, 3, 4, 9])) == 1
     assert benchmark_leaks.edit_distance(np.array([1, 2]), np.array([], int)) == 2
@@ -177,6 +205,50 @@ def test_near_copies_keep_their_text(spark):
     assert [got[i] for i in range(60)] == [*copies, *articles]
 
 
+def _without_boilerplate(pages: list[tuple[str | None, str | None]]) -> list[str | None]:
+    """The texts of (site, text) without boilerplate lines, counted page by page."""
+
+    def lines(text: str | None) -> set[str]:
+        return {line.strip(" ") for line in (text or "").split("\n")} - {""}
+
+    def frequent(listed: list[set[str]], site: str) -> set[str]:
+        total = sum((s or "") == site for s, _ in pages)
+        counts = Counter(line for (s, _), found in zip(pages, listed) if (s or "") == site for line in found)
+        return {line for line, n in counts.items() if n >= site_lines.MIN_PAGES and n > total * site_lines.MAX_RATIO}
+
+    out = [text for _, text in pages]
+    for site in {s or "" for s, _ in pages}:
+        common = frequent([lines(text) for _, text in pages], site)
+        beside_text = []
+        for _, text in pages:
+            shared = " ".join(line for line in (text or "").split("\n") if line.strip(" ") in common)
+            own = len(shared) <= site_lines.COPIED_SHARE * len(text or "") or len(shared.split()) < site_lines.COPIED_WORDS
+            beside_text.append(lines(text) & common if own else set())
+        boilerplate = frequent(beside_text, site)
+        for i, (s, text) in enumerate(pages):
+            kept = [line for line in (text or "").split("\n") if line.strip(" ") not in boilerplate]
+            if (s or "") == site and "".join(kept).strip(" "):
+                out[i] = "\n".join(kept)
+    return out
+
+
+def test_boilerplate_matches_a_count_page_by_page(spark, none):
+    rng = random.Random(11)
+    footer = [f"part {i} of the footer of this site" for i in range(6)]
+
+    def prose(words: int) -> str:
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(words))
+
+    pages = [("large", "\n".join([prose(300 if i % 2 else 10), *footer])) for i in range(100)]
+    pages += [("small", f"{prose(60)}\n  All of the rights are reserved. ") for _ in range(9)]
+    pages += [("two", f"{prose(60)}\nOn both of the two pages") for _ in range(2)]
+    pages += [(None, prose(5)), (None, None), (None, ""), ("large", " \n\n"), ("large", "\n".join(footer)), ("small", prose(20_000))]
+    got = {r.doc_id: r.text for r in site_lines.drop_site_boilerplate(spark.createDataFrame([(i, t, s, "s", None) for i, (s, t) in enumerate(pages)], SCHEMA)).collect()}
+    assert [got[i] for i in range(len(pages))] == _without_boilerplate(pages)
+    assert not any("\n" in got[i] for i in range(109)) and "\n" in got[109]
+    assert site_lines.drop_site_boilerplate(none).count() == 0
+
+
 def test_quality_scores_order_held_out_documents(spark):
     rng = random.Random(5)
     good = [" ".join(rng.choices(["plain", "words", "make", "a", "text"], k=40)) for _ in range(60)]
@@ -196,6 +268,20 @@ def test_url_rules(spark):
     assert got[2][2:] == ("net/es/", "block") and got[3][2] is None and got[4] == got[5] == ("", "", None, "allow")
 
 
+def test_mined_rules_judge_what_no_curated_rule_decides(spark):
+    # made-up sites: one that is mostly unwanted, one that seldom is, and one that a curated rule allows
+    urls = [f"http://{'casino' if i % 3 == 0 else 'library'}.example.org/{i}" for i in range(90)] + [f"http://bets.example.com/{i}" for i in range(90, 120)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(i % 3 != 0 and i < 90), 0) for i in range(120) if i % 2], "doc_id long, quality int, toxic int")
+    got = {r.page_id: r for r in url_rules.judge_urls(pages, labels).collect()}
+    assert {i: r.verdict for i, r in got.items()} == {i: "block" if i < 90 and i % 3 == 0 else "allow" for i in range(120)}
+    assert got[0].confidence == 1 and got[0].rule is None and got[90].rule == "com/" and got[90].confidence is None
+    # where all pages are unwanted, no combination stands out
+    unwanted = labels.withColumn("quality", F.lit(0))
+    assert url_rules.judge_urls(pages, unwanted).where("verdict = 'block'").count() == 0
+    assert url_rules.judge_urls(pages.limit(0), labels.limit(0)).count() == 0
+
+
 def test_replies_are_linked_by_their_quotations(spark):
     rows = [
         (1, 1, 1, "a", "First question\nover two lines"),

@@ -18,6 +18,8 @@ from wxframe.session import materialize
 
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.6
+# Where most pages are unwanted anyway, a combination must go with more of them than usual.
+MIN_LIFT = 1.2
 UNWANTED = "is:unwanted"
 
 # Host and path prefix -> verdict; the longest rule that fits a URL wins.
@@ -67,9 +69,12 @@ def host_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
     return F.array_max(F.transform(fits, lambda r: F.struct(F.length(r).alias("n"), r.alias("rule"))))["rule"]
 
 
-def mine_rules(pages: DataFrame, labels: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(pages: DataFrame, labels: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE, min_lift: float = MIN_LIFT) -> DataFrame:
     """Token combinations (rule_id, tokens, confidence) that go with unwanted documents.
 
+    Of the pages that have a combination, at least ``min_confidence`` are unwanted,
+    and at least ``min_lift`` times the share among all labelled pages.
+
     The first number in a page's path is the doc_id that ``labels`` describes; a
     document is unwanted if its quality is 0 or it is toxic.  Of ``n`` labelled
     pages with up to ``m`` tokens each, a combination needs ``min_support * n``,
@@ -83,7 +88,7 @@ def mine_rules(pages: DataFrame, labels: DataFrame, min_support: float = MIN_SUP
         .select(F.when(unwanted, F.array_append("tokens", F.lit(UNWANTED))).otherwise(F.col("tokens")).alias("items"))
     )
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(materialize(baskets, pages.sparkSession, "url-baskets"))
-    rules = model.associationRules.where(F.col("consequent")[0] == UNWANTED)
+    rules = model.associationRules.where((F.col("consequent")[0] == UNWANTED) & (F.col("lift") >= min_lift))
     return rules.select(F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), F.col("antecedent").alias("tokens"), "confidence")
 
 
@@ -92,16 +97,17 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: Mapping[str, str] = H
 
     ``rule`` is the curated rule that decided; without one it is null, and the URL
     is blocked if a mined rule fits it, with the highest ``confidence`` of those.
+    Mined rules are learned from the URLs that no curated rule decides.
     A null URL or one without ``://`` has an empty host and path and is allowed.
     """
     spark = pages.sparkSession
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    parsed = parsed.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
-    mined = materialize(mine_rules(parsed, labels, **mining), spark, "url-rules")
+    parsed = parsed.withColumns({"tokens": url_tokens(F.col("host"), F.col("path")), "rule": host_rule(F.col("host"), F.col("path"), rules)})
+    mined = materialize(mine_rules(parsed.where("rule is null"), labels, **mining), spark, "url-rules")
     # URLs with the same tokens are matched once; a rule fits if all its tokens are found
     index = mined.select("rule_id", "confidence", F.size("tokens").alias("needed"), F.explode("tokens").alias("token"))
     fulfilled = (
-        parsed.select("tokens").distinct()
+        parsed.where("rule is null").select("tokens").distinct()
         .select("tokens", F.explode("tokens").alias("token"))
         .join(index, "token")
         .groupBy("tokens", "rule_id", "needed", "confidence")
@@ -113,8 +119,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: Mapping[str, str] = H
     fulfilled = materialize(fulfilled, spark, "url-verdicts")  # a common set of tokens can then be split when it is joined
     curated = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.create_map().cast("map<string,string>")
     return (
-        parsed.withColumn("rule", host_rule(F.col("host"), F.col("path"), rules))
-        .join(fulfilled, "tokens", "left")
+        parsed.join(fulfilled, "tokens", "left")
         .select(
             "page_id",
             "host",
