@@ -295,6 +295,16 @@ def test_replies_are_linked_by_their_quotations(spark):
     assert got[2].text == "An answer" and got[3].text == "Thanks" and got[4].text == ""
 
 
+def test_authors_keep_their_own_lines(spark):
+    # made-up messages
+    texts = ["She wrote:\nA poem about rain.\nprint:\n>>> x = 1\nend", "He wrote:\nprose\n\nAnn wrote:\n\n> She wrote:\n> > deeper\nYes", "Bob wrote:", ""]
+    rows = [(1, i, i, "a", text) for i, text in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "archive long, message_id long, sent long, role string, text string")
+    got = {r.message_id: r.text for r in quotations.conversations_from_quotations(messages).collect()}
+    assert got == {0: texts[0], 1: "He wrote:\nprose\n\nYes", 2: "Bob wrote:", 3: ""}
+    assert quotations.conversations_from_quotations(messages.limit(0)).count() == 0
+
+
 def test_replies_stay_in_their_copy_of_a_thread(spark):
     def thread(first: int, opening: str) -> list[tuple]:
         return [

@@ -19,6 +19,8 @@ from wxframe.session import materialize
 
 # One or more ">" with blanks between them, and one blank before the text.
 _MARKS = r"^(?:[ \t]*>)+[ \t]?"
+# A line with one or two marks.
+_QUOTED_LINE = r"(?m)^[ \t]*>(?:[ \t]*>)?[ \t]*(?:[^>\s]|$)"
 # "On Monday Ann wrote:" and the like, above a quotation.
 _ATTRIBUTION = r"(?i)^.{0,200}\b(?:wrote|schrieb|écrit|escribió)\s*:\s*$"
 _LINE = "struct<depth:int,text:string>"
@@ -28,7 +30,9 @@ def parse_quotations(text: Column) -> Column:
     """The paragraphs of a message in order, as an array of (depth, text).
 
     A paragraph ends at a blank line and where the depth of quotation changes;
-    depth 0 is what the author wrote.  Attribution lines are left out.
+    depth 0 is what the author wrote.  Attribution lines are left out if a quotation
+    follows, at most one blank line below.  Where no line has fewer than three marks,
+    they are no quotation but the author's, such as the prompt of a program.
     """
 
     def parsed(line: Column) -> Column:
@@ -40,9 +44,20 @@ def parse_quotations(text: Column) -> Column:
         marked = F.concat_ws(":", line["depth"], line["text"])
         return F.when(F.trim(line["text"]) == "", "\0").when(line["depth"] != before["depth"], F.concat(F.lit("\0"), marked)).otherwise(marked)
 
+    def without_attributions(lines: Column) -> Column:
+        def kept(line: Column, at: Column) -> Column:
+            below, next_below = F.get(lines, at + 1), F.get(lines, at + 2)
+            quoted = (below["depth"] > 0) | ((F.trim(below["text"]) == "") & (next_below["depth"] > 0))
+            return ~((line["depth"] == 0) & F.coalesce(quoted, F.lit(False)) & line["text"].rlike(_ATTRIBUTION))
+
+        return F.filter(lines, kept)
+
     # zero characters mark the breaks, so none may be in the text itself
-    lines = F.transform(F.split(F.translate(text, "\0", ""), r"\r?\n", -1), parsed)
-    lines = F.filter(lines, lambda x: ~((x["depth"] == 0) & x["text"].rlike(_ATTRIBUTION)))
+    lines = F.split(F.translate(text, "\0", ""), r"\r?\n", -1)
+    own = F.transform(lines, lambda line: F.struct(F.lit(0).alias("depth"), line.alias("text")))
+    # an array of one, so that the lines are parsed once for all comparisons
+    quoting = F.transform(F.array(F.transform(lines, parsed)), without_attributions)[0]
+    lines = F.when(text.rlike(_QUOTED_LINE), quoting).otherwise(own)
     shifted = F.slice(F.concat(F.array(F.lit(None).cast(_LINE)), lines), 1, F.size(lines))
     paragraphs = F.split(F.array_join(F.zip_with(lines, shifted, written), "\n"), "\n?\0\n?")
     return F.transform(
