@@ -8,9 +8,11 @@ from decimal import Decimal
 import numpy as np
 
 from wxframe.config import FORECAST_MEASURES, MEASURES
+from wxframe.plans import cleaning
 from wxframe.plans.alerts import heat_alerts
 from wxframe.plans.forecasting import batch_score, last_value_model
 from wxframe.plans.imputation import imputation_error, model_impute_series
+from wxframe.sources.tables import read_table
 
 
 def test_heat_alerts_pick_tomorrow_above_forty(spark):
@@ -96,3 +98,9 @@ def test_heat_alerts_job_matches_sql_apart_from_ids(spark, data_dir):
             WHERE forecast_date = DATE '2026-01-15' AND pred_max_temp_c > 40""",
     )
     assert compare(got, want) == []
+
+
+def test_more_lines_are_cleaned_by_more_tasks(spark, small, monkeypatch):
+    lines = read_table(spark, small, "obs_raw")
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", lines.count() // 10)
+    assert cleaning.clean_daily_series(lines).rdd.getNumPartitions() >= 10
