@@ -8,7 +8,7 @@ from decimal import Decimal
 import numpy as np
 
 from wxframe.config import FORECAST_MEASURES, MEASURES
-from wxframe.plans import cleaning
+from wxframe.plans import cleaning, imputation
 from wxframe.plans.alerts import heat_alerts
 from wxframe.plans.forecasting import batch_score, last_value_model
 from wxframe.plans.imputation import imputation_error, model_impute_series
@@ -100,6 +100,15 @@ def test_heat_alerts_job_matches_sql_apart_from_ids(spark, data_dir):
     assert compare(got, want) == []
 
 
+def test_similar_days_become_one_weighted_training_row(spark):
+    day = dt.date(2020, 3, 1)
+    known = [(day + dt.timedelta(i % 20), 10.0 + i % 2, 10.0 + i % 2, 10.0, 4.0, 5.0, 10.0, 0.5, 0.5) for i in range(400)]
+    names = ["obs_date", "rain_mm", *[f"rain_mm_{part}" for part in imputation.PARTS[:2]], "rain_mm_days_before", "rain_mm_days_after", "rain_mm_normal", "sin_day", "cos_day"]
+    rows = spark.createDataFrame([*known, (day, None, *known[0][2:])], names)
+    got = sorted((r["rain_mm_before"], r["rain_mm"], r["days"]) for r in imputation.training_rows(rows, "rain_mm", [10.5, 10.5, 12.0]).collect())
+    assert got == [(10.0, 10.0, 200.0), (11.0, 11.0, 200.0)]
+
+
 def test_more_lines_are_cleaned_by_more_tasks(spark, small, monkeypatch):
     lines = read_table(spark, small, "obs_raw")
     monkeypatch.setattr(cleaning, "LINES_PER_TASK", lines.count() // 10)
