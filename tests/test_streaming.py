@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
 from wxframe.config import MEASURES
+from wxframe.streaming import station_catalog
 from wxframe.streaming.daily_ingest import compact_daily_partials, read_daily_means, start_daily_ingest
 from wxframe.streaming.heat_alerts import read_heat_alerts, start_heat_alerts
 from wxframe.streaming.station_catalog import read_station_catalog, start_station_catalog
@@ -84,3 +87,8 @@ def test_heat_alerts_restart(spark, scratch):
             start_heat_alerts(stream, f"{scratch}/sink", f"{scratch}/checkpoint").awaitTermination()
     got = [tuple(r) for r in read_heat_alerts(spark, f"{scratch}/sink").collect()]
     assert got == [(1, d, g1, 42.5)]
+
+
+def test_repeated_paths_are_dropped_before_the_shuffle():
+    batches = [pa.RecordBatch.from_pydict({"file_path": paths}) for paths in (["a", "a", "b"], ["b", "b"], [])]
+    assert [b["file_path"].to_pylist() for b in station_catalog._distinct_paths(iter(batches))] == [["a", "b"], ["b"], []]

@@ -2,7 +2,8 @@
 
 The stream of station lines is reduced to distinct (station, folder, month)
 rows with streaming de-duplication; its state holds one entry per station
-month, a few hundred per station, never the lines.  The rows go to a Parquet
+month, a few hundred per station, never the lines.  Lines of one file mostly follow
+each other, so repeated paths are dropped before the shuffle.  The rows go to a Parquet
 file sink, whose commit log makes the output exactly-once across restarts.
 The catalogue is assessed from those rows whenever it is read, so late or
 out-of-order months are taken into account as soon as they arrive.
@@ -10,6 +11,9 @@ out-of-order months are taken into account as soon as they arrive.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,10 +23,17 @@ from wxframe.plans.catalog import catalog_from_months
 from wxframe.sources.station_files import file_month, parent_path, station_dir
 
 
+def _distinct_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column(0).unique()], ["file_path"])
+
+
 def start_station_catalog(lines: DataFrame, sink_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Start collecting the distinct station months of a stream of station lines."""
     months = (
-        lines.select(
+        lines.select("file_path")
+        .mapInArrow(_distinct_paths, "file_path string")
+        .select(
             station_dir(F.col("file_path")).alias("station"),
             parent_path(F.col("file_path")).alias("full_path"),
             file_month(F.col("file_path")).alias("month"),
