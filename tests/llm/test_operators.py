@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -259,6 +260,18 @@ def test_quality_scores_order_held_out_documents(spark):
     assert all((scores[i] >= 0.7) == bool(i % 2) for i in range(40, 60)) and 0 <= scores[99] <= 1
 
 
+def test_quality_is_learned_from_every_labelled_document(spark):
+    # texts tell good from bad only after the first 5,000 documents of each class in hash order
+    place = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id")))
+    rows = spark.range(10_800).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("quality")).withColumn("late", place > 5_000)
+    text = F.when(~F.col("late"), "some plain words").when(F.col("quality") == 1, "some more plain words here").otherwise("some 12345 67890")
+    docs = rows.select("doc_id", text.alias("text"))
+    scores = quality_ranking.fit_ranking(docs, rows.select("doc_id", "quality")).score(docs).select("doc.text", "score").distinct().collect()
+    bad, plain, good = (r.text for r in sorted(scores, key=lambda r: r.score))
+    assert (bad, plain, good) == ("some 12345 67890", "some plain words", "some more plain words here")
+    assert len({round(r.score, 3) for r in scores}) == 3
+
+
 def test_url_rules(spark):
     urls = ["http://A.example.com/en/1?x", "https://www.example.com/en/1", "http://x.net/es/", "http://x.net/de/", "no scheme", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

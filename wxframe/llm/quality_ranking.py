@@ -1,26 +1,33 @@
 """Document quality by Bradley-Terry pairwise ranking.
 
-Good and bad documents of a labelled sample form preference pairs.  A
-logistic loss on the difference of the two feature vectors teaches a linear
-score, so that the good document of a pair tends to score higher.  The score
-at the quantile that bad documents fill among the labelled ones becomes the
-threshold.  Features and scores are column expressions; only the features of
-the bounded sample reach the driver.
+Every labelled document is paired with some of the other class.  A logistic
+regression on the differences of their feature vectors teaches a linear score,
+so that the good document of a pair tends to score higher.  The score at the
+quantile that bad documents fill among all labelled ones becomes the threshold.
+Features and scores are column expressions; pairs are made and learned from by
+Spark, and only the weights reach the driver.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled documents of each class that are used to fit, and preference pairs drawn from them.
-SAMPLE_PER_CLASS = 5_000
-PAIRS = 50_000
+from wxframe.session import materialize
+
+# Documents of the other class that each labelled document is compared with, drawn from a pool of about this size.
+PARTNERS = 4
+POOL = 64
 RIDGE = 1e-3
+# The threshold's rank among the labelled documents is exact to one in this many.
+RANKS = 100_000
 # A document at the threshold gets this score.
 THRESHOLD_SCORE = 0.7
 
@@ -74,6 +81,10 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.select(row, *[m.alias(name) for name, m in _measures(text).items()])
 
 
+def _weighted(weights: Sequence[float], features: Sequence[Column]) -> Column:
+    return reduce(Column.__add__, [F.lit(float(w)) * f for w, f in zip(weights, features)])
+
+
 @dataclass(frozen=True)
 class RankingModel:
     """score = sigmoid(weights . features - shift), which is ``THRESHOLD_SCORE`` at the threshold."""
@@ -83,54 +94,39 @@ class RankingModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every document as a struct ``doc`` with its ``score`` between 0 and 1; a null text counts as empty."""
-        total = F.lit(-self.shift)
-        for weight, feature in zip(self.weights, _features()):
-            total = total + F.lit(weight) * feature
+        total = _weighted(self.weights, _features()) - F.lit(self.shift)
         return _measured(docs).select("doc", (F.lit(1.0) / (F.lit(1.0) + F.exp(-total))).alias("score"))
 
 
-def _fit_pairs(good: np.ndarray, bad: np.ndarray, pairs: int, seed: int) -> np.ndarray:
-    """Weights that minimise the mean logistic loss of (good - bad) by Newton's method."""
-    rng = np.random.default_rng(seed)
-    diff = good[rng.integers(len(good), size=pairs)] - bad[rng.integers(len(bad), size=pairs)]
-    w = np.zeros(diff.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(np.clip(diff @ w, -30, 30)))  # chance given to the wrong order
-        gradient = RIDGE * w - diff.T @ p / pairs
-        hessian = RIDGE * np.eye(len(w)) + (diff * (p * (1 - p))[:, None]).T @ diff / pairs
-        step = np.linalg.solve(hessian, gradient)
-        w -= step
-        if np.abs(step).max() < 1e-6:
-            break
-    return w
-
-
-def fit_ranking(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS, pairs: int = PAIRS, seed: int = 7) -> RankingModel:
-    """Learn from ``labels`` (doc_id, quality: 1 good, 0 bad) and the documents' texts.
-
-    At most ``sample_per_class`` labelled documents of each class are used, those
-    with the smallest hash of their doc_id.  Other label values and labels
-    without a document are ignored.  Without documents of both classes there is
-    no preference to learn: every document then scores exactly the threshold.
+def _differences(known: DataFrame, quality: int, others: int) -> DataFrame:
+    """Each document of a class minus ``PARTNERS`` of the ``others`` documents of the other class."""
+    pools = F.lit(others // POOL + 1)
+    pool = known.where(F.col("quality") != quality).groupBy(F.pmod(F.xxhash64("doc_id"), pools).alias("pool"))
+    pool = pool.agg(F.sort_array(F.collect_list("x")).alias("others"))
+    own = known.where(F.col("quality") == quality).withColumn("pool", F.pmod(F.xxhash64("doc_id", F.lit(0)), pools))
+    drawn = [F.get("others", F.pmod(F.xxhash64("doc_id", F.lit(i)), F.size("others")).cast("int")) for i in range(1, PARTNERS + 1)]
+    pairs = own.join(pool, "pool").select("quality", "x", F.explode(F.array(*drawn)).alias("other"))
+    return pairs.select(F.col("quality").cast("double").alias("label"), array_to_vector(F.zip_with("x", "other", lambda a, b: a - b)).alias("features"))
+
+
+def fit_ranking(docs: DataFrame, labels: DataFrame) -> RankingModel:
+    """Learn from all ``labels`` (doc_id, quality: 1 good, 0 bad) and the documents' texts.
+
+    Other label values and labels without a document are ignored.  Without
+    documents of both classes there is no preference to learn: every document
+    then scores exactly the threshold.
     """
-    known = labels.where("quality in (0, 1)").select("doc_id", "quality")
-    counts = {r["quality"]: r["n"] for r in known.groupBy("quality").agg(F.count(F.lit(1)).alias("n")).collect()}
-    sample = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_class) for q in (0, 1)]
-    # the sample is bounded by the parameter, so it can be broadcast
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample[0].union(sample[1])), "doc_id")
-    rows = _measured(rows).select("doc.quality", F.array(*_features()).alias("x")).toPandas()
-    bad, good = (np.array(rows.loc[rows["quality"] == q, "x"].tolist(), dtype=float) for q in (0, 1))
-    if not len(bad) or not len(good):
+    # measured before the join, so that numbers are shuffled and not texts
+    measured = _measured(docs.select("doc_id", "text")).select("doc.doc_id", F.array(*_features()).alias("x"))
+    known = materialize(measured.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id"), docs.sparkSession, "quality-features")
+    bad, good = known.agg(F.count_if(F.col("quality") == 0), F.count_if(F.col("quality") == 1)).first()
+    if not bad or not good:
         return RankingModel((0.0,) * len(_features()), -math.log(THRESHOLD_SCORE / (1 - THRESHOLD_SCORE)))
-    # fit on standardised features, then give the weights for the raw ones
-    both = np.concatenate([good, bad])
-    mean, scale = both.mean(0), both.std(0) + 1e-9
-    weights = _fit_pairs((good - mean) / scale, (bad - mean) / scale, pairs, seed) / scale
-    # quantile over the labelled documents as they occur, not over the balanced sample
-    scores = np.concatenate([good @ weights, bad @ weights])
-    mass = np.concatenate([np.full(len(good), counts[1] / len(good)), np.full(len(bad), counts[0] / len(bad))])
-    order = np.argsort(scores, kind="stable")
-    filled = np.cumsum(mass[order]) / mass.sum()
-    at = min(int(np.searchsorted(filled, counts[0] / (counts[0] + counts[1]))), len(order) - 2)
-    threshold = (scores[order[at]] + scores[order[at + 1]]) / 2
-    return RankingModel(tuple(map(float, weights)), float(threshold - math.log(THRESHOLD_SCORE / (1 - THRESHOLD_SCORE))))
+    pairs = _differences(known, 1, bad).union(_differences(known, 0, good))
+    weights = LogisticRegression(fitIntercept=False, regParam=RIDGE).fit(pairs).coefficients.toArray().tolist()
+
+    scores = known.select(_weighted(weights, [F.col("x")[i] for i in range(len(weights))]).alias("score"))
+    last = scores.agg(F.percentile_approx("score", bad / (bad + good), RANKS)).first()[0]
+    following = scores.where(F.col("score") > last).agg(F.min("score")).first()[0]
+    threshold = last if following is None else (last + following) / 2
+    return RankingModel(tuple(weights), threshold - math.log(THRESHOLD_SCORE / (1 - THRESHOLD_SCORE)))
