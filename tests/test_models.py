@@ -113,3 +113,10 @@ def test_more_lines_are_cleaned_by_more_tasks(spark, small, monkeypatch):
     lines = read_table(spark, small, "obs_raw")
     monkeypatch.setattr(cleaning, "LINES_PER_TASK", lines.count() // 10)
     assert cleaning.clean_daily_series(lines).rdd.getNumPartitions() >= 10
+
+
+def test_more_days_are_smoothed_and_described_by_more_tasks(spark, monkeypatch):
+    days = "explode(sequence(date'2024-01-01', date'2024-01-20')) AS obs_date"
+    clean = spark.range(50).selectExpr("concat('station ', id) AS station_name", days, *[f"cast(id AS double) AS {m}" for m in MEASURES])
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 50)
+    assert cleaning.centered_smooth(clean).rdd.getNumPartitions() == 21
