@@ -8,7 +8,7 @@ from decimal import Decimal
 import numpy as np
 
 from wxframe.config import FORECAST_MEASURES, MEASURES
-from wxframe.plans import cleaning, imputation
+from wxframe.plans import cleaning, features, imputation
 from wxframe.plans.alerts import heat_alerts
 from wxframe.plans.forecasting import batch_score, last_value_model, next_day_pairs
 from wxframe.plans.imputation import imputation_error, model_impute_series
@@ -119,5 +119,7 @@ def test_more_days_are_smoothed_and_described_by_more_tasks(spark, monkeypatch):
     days = "explode(sequence(date'2024-01-01', date'2024-01-20')) AS obs_date"
     clean = spark.range(50).selectExpr("concat('station ', id) AS station_name", days, *[f"cast(id AS double) AS {m}" for m in MEASURES])
     monkeypatch.setattr(cleaning, "LINES_PER_TASK", 50)
+    monkeypatch.setattr(features, "ROWS_PER_TASK", 50)
     assert cleaning.centered_smooth(clean).rdd.getNumPartitions() == 21
     assert next_day_pairs(clean).rdd.getNumPartitions() == 21
+    assert features.feature_table(clean).rdd.getNumPartitions() == 21
