@@ -109,6 +109,21 @@ def test_similar_days_become_one_weighted_training_row(spark):
     assert got == [(10.0, 10.0, 200.0), (11.0, 11.0, 200.0)]
 
 
+def test_gap_features_are_the_nearest_values_out_of_reach(spark):
+    # made-up days 1 to 12 of a month, known on days 1, 6 and 12; station B knows nothing
+    known = {1: 10.0, 6: 20.0, 12: 60.0}
+    days = [(name, dt.date(2024, 3, i), known.get(i) if name == "A" else None) for name in "AB" for i in range(1, 13)]
+    clean = spark.createDataFrame(days, "station_name string, obs_date date, rain_mm double")
+    features = imputation.gap_features(clean, ["rain_mm"])
+    got = {(r.station_name, r.obs_date.day): tuple(r[f"rain_mm_{part}"] for part in imputation.PARTS) for r in features.collect()}
+    assert got["A", 6] == (10.0, 60.0, 5.0, 6.0, 35.0)
+    assert got["A", 7] == (10.0, 60.0, 6.0, 5.0, 30.0)  # day 6 is too near
+    assert got["A", 12] == (20.0, 15.0, 6.0, 999.0, 15.0)
+    assert got["B", 6] == (None, None, 999.0, 999.0, None)
+    # one sort for each station's days, however many measures and directions
+    assert "Window" not in features._jdf.queryExecution().executedPlan().toString()
+
+
 def test_more_lines_are_cleaned_by_more_tasks(spark, small, monkeypatch):
     lines = read_table(spark, small, "obs_raw")
     monkeypatch.setattr(cleaning, "LINES_PER_TASK", lines.count() // 10)
