@@ -124,6 +124,15 @@ def test_gap_features_are_the_nearest_values_out_of_reach(spark):
     assert "Window" not in features._jdf.queryExecution().executedPlan().toString()
 
 
+def test_lines_are_dealt_out_before_they_are_summed(spark, small):
+    lines = read_table(spark, small, "obs_raw")
+    means = cleaning.daily_means_from_lines(lines, lines.selectExpr("'x' AS station").distinct())
+    plan = means._jdf.queryExecution().executedPlan().toString()
+    # the plan lists later steps first: nothing between the scan and the first shuffle of numbers holds lines
+    scan = plan[plan.rindex("REPARTITION_BY_NUM") :].split("BroadcastExchange")[0]
+    assert "Aggregate" not in scan and "Sort" not in scan
+
+
 def test_more_lines_are_cleaned_by_more_tasks(spark, small, monkeypatch):
     lines = read_table(spark, small, "obs_raw")
     monkeypatch.setattr(cleaning, "LINES_PER_TASK", lines.count() // 10)
