@@ -40,7 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, number of tokens, packed token ids and what they decode to."""
     encoder = word_bpe.WordEncoder(docs, word_vocabulary())
-    return encoder.decode(encoder.encode(docs, "doc_id")).select("doc_id", word_bpe.token_count(F.col("ids")).alias("n_tokens"), "ids", "decoded")
+    return encoder.round_trip(docs, "doc_id").select("doc_id", word_bpe.token_count(F.col("ids")).alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [

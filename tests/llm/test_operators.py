@@ -117,6 +117,13 @@ def test_tokens_match_the_public_library(docs, texts, none):
     assert word_bpe.WordEncoder(none, path).encode(docs, "doc_id").count() == len(texts)
 
 
+def test_texts_are_encoded_and_decoded_by_the_same_processes(docs):
+    encoder = word_bpe.WordEncoder(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), lexicon_words=100)
+    both = encoder.round_trip(docs, "doc_id")
+    assert sorted(both.collect()) == sorted(encoder.decode(encoder.encode(docs, "doc_id")).collect())
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_transducer_finds_exactly_its_words():
     lexicon = {w.encode(): [i, i + 1] for i, w in enumerate(["a", "ab", "abc", "bc", "xbc", "é"])}
     words = ["a", "b", "abc", "abcd", "xbc", "é", ""]

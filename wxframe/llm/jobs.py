@@ -81,7 +81,7 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count, and SHA-256 of the packed ids and the decoded text."""
     docs = read_table(spark, tables_dir, "documents")
     encoder = word_bpe.WordEncoder(docs, word_vocabulary())
-    return encoder.decode(encoder.encode(docs, "doc_id")).select(
+    return encoder.round_trip(docs, "doc_id").select(
         "doc_id",
         word_bpe.token_count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

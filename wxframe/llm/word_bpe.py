@@ -16,7 +16,7 @@ import tempfile
 import unicodedata
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -36,6 +36,8 @@ from wxframe.session import materialize
 LEXICON_WORDS = 200_000
 # Distinct words that a task counts before it hands on their sums.
 COUNTED_WORDS = 500_000
+# Bytes of text whose words a task holds as strings at once.
+SLICE_BYTES = 1 << 20
 
 # What the vocabulary's splitter keeps of a text: English endings, runs of letters, single digits, runs of signs.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -102,6 +104,9 @@ class WordBpe:
         return [i for i in ids if i >= 0]
 
 
+Transform = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
 def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
@@ -117,7 +122,7 @@ class WordEncoder:
 
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts: Counter[str] = Counter()
-            for part in small_slices(batches, "text"):
+            for part in small_slices(batches, "text", SLICE_BYTES):
                 for text in part["text"]:
                     counts.update(bpe.value.words(text.as_py() or ""))
                 if len(counts) > COUNTED_WORDS:
@@ -139,14 +144,13 @@ class WordEncoder:
         WordTransducer.compile(lexicon).save(path)
         context.addFile(path)  # every executor, also one that joins later, fetches its own copy
 
-    def encode(self, docs: DataFrame, *keep: str) -> DataFrame:
-        """The columns ``keep`` and ``ids``, the packed ids of each whole ``text``; a null text has none."""
+    def _encoding(self, keep: tuple[str, ...]) -> Transform:
         bpe, file = self._bpe, self._file
 
         def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lexicon = WordTransducer.load(SparkFiles.get(file))
             merge = lru_cache(100_000)(lambda word: _packed(bpe.value.merge(word)))
-            for part in small_slices(batches, "text"):
+            for part in small_slices(batches, "text", SLICE_BYTES):
                 words, ends = [], [0]
                 for text in part["text"]:
                     words += bpe.value.words(text.as_py() or "")
@@ -161,17 +165,14 @@ class WordEncoder:
                 joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), each), b"")
                 yield pa.RecordBatch.from_arrays([*[part[f"kept_{i}"] for i in range(len(keep))], joined], [*keep, "ids"])
 
-        schema = ", ".join([*[f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep], "ids binary"])
-        rows = docs.select(*[F.col(f"`{c}`").alias(f"kept_{i}") for i, c in enumerate(keep)], F.col("text").cast("string").alias("text"))
-        return rows.mapInArrow(encoded, schema)
+        return encoded
 
-    def decode(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the packed ``ids`` written out as ``decoded``: token strings with single blanks between them."""
+    def _decoding(self) -> Transform:
         bpe = self._bpe
 
         def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens = pa.array(bpe.value.tokens, pa.string())
-            for part in small_slices(batches, "ids"):
+            for part in small_slices(batches, "ids", SLICE_BYTES):
                 packed = part["ids"].fill_null(b"").cast(pa.large_binary())
                 at = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset : packed.offset + len(packed) + 1]
                 ids = np.frombuffer((packed.buffers()[2] or b"")[at[0] : at[-1]], "<u4")
@@ -179,8 +180,28 @@ class WordEncoder:
                 texts = pc.binary_join(pa.ListArray.from_arrays(pa.array((at - at[0]) // 4, pa.int32()), each), " ")
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
 
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-        return rows.mapInArrow(decoded, f"{schema}, decoded string")
+        return decoded
+
+    def encode(self, docs: DataFrame, *keep: str) -> DataFrame:
+        """The columns ``keep`` and ``ids``, the packed ids of each whole ``text``; a null text has none."""
+        return _texts(docs, keep).mapInArrow(self._encoding(keep), _schema(docs, keep) + "ids binary")
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the packed ``ids`` written out as ``decoded``: token strings with single blanks between them."""
+        return rows.mapInArrow(self._decoding(), _schema(rows, rows.columns) + "decoded string")
+
+    def round_trip(self, docs: DataFrame, *keep: str) -> DataFrame:
+        """:meth:`encode`, then :meth:`decode`, by the same Python processes, so that only half as many are needed."""
+        encoded, decoded = self._encoding(keep), self._decoding()
+        return _texts(docs, keep).mapInArrow(lambda batches: decoded(encoded(batches)), _schema(docs, keep) + "ids binary, decoded string")
+
+
+def _texts(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return docs.select(*[F.col(f"`{c}`").alias(f"kept_{i}") for i, c in enumerate(keep)], F.col("text").cast("string").alias("text"))
+
+
+def _schema(rows: DataFrame, columns: Sequence[str]) -> str:
+    return "".join(f"`{c}` {rows.schema[c].dataType.simpleString()}, " for c in columns)
 
 
 def token_count(ids: Column) -> Column:
