@@ -139,6 +139,10 @@ def test_more_lines_are_cleaned_by_more_tasks(spark, small, monkeypatch):
     assert cleaning.clean_daily_series(lines).rdd.getNumPartitions() >= 10
 
 
+def test_tasks_grow_before_rows_are_held_in_memory_to_be_dealt_out(spark):
+    assert [cleaning.station_tasks(spark.range(n), 10) for n in (5, 1_000, 10_000, 15_000, 40_000)] == [1, 101, 200, 200, 501]
+
+
 def test_more_days_are_smoothed_and_described_by_more_tasks(spark, monkeypatch):
     days = "explode(sequence(date'2024-01-01', date'2024-01-20')) AS obs_date"
     clean = spark.range(50).selectExpr("concat('station ', id) AS station_name", days, *[f"cast(id AS double) AS {m}" for m in MEASURES])
