@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from wxframe.llm import collocations
@@ -59,3 +62,15 @@ def test_collocations_match_a_plain_count(spark, min_count):
 
 def test_no_documents_have_no_collocations(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_counted_phrases_take_few_bytes():
+    hashes = np.random.default_rng(3).integers(0, 2**32, 1_000_000, dtype=np.uint32)
+    packed = collocations._packed_counts(2, 0, hashes)
+    size = sum(len(pa.compress(x, "lz4", asbytes=True)) for column in ("steps", "counts") for x in packed[column].to_pylist())
+    assert size < 3 * len(hashes)
+    # of one part of the corpus, fifteen times: a phrase with 15 occurrences there and up to 14 elsewhere can't reach 30
+    rows = pa.Table.from_batches([packed] * 15)
+    found, counts = np.unique(hashes[hashes >> 21 == 7], return_counts=True)
+    seventh = collocations._candidates(rows.filter(pc.equal(rows["range"], 7)), 30)
+    assert seventh["phrase"].to_numpy().view(np.uint32).tolist() == found[counts > 1].tolist()

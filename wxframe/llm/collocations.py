@@ -24,11 +24,13 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxframe.llm.text_arrays import hashes_of, mix, small_slices, text_bytes
+from wxframe.llm.text_arrays import hashes_of, mix, pack, small_slices, text_bytes, unpack
 from wxframe.session import materialize
 
 PARTS = 15
 FILTER_BITS = 1 << 27
+# Hashes of phrases are counted by ranges, one for each value of their first bits.
+RANGE_BITS = 11
 MAX_WORDS = 4
 TOP = 2000
 # a phrase gives way to a longer one that makes up this share of its occurrences
@@ -95,6 +97,33 @@ def _hopeful(phrases: _Phrases, size: int, bits: dict[int, Broadcast]) -> tuple[
     return at[keep], hashes[keep]
 
 
+def _packed_counts(size: int, part: int, hashes: np.ndarray) -> pa.RecordBatch:
+    """How often each hash occurs, in a row for each range of hashes: sorted, they are written as small differences."""
+    found, counts = np.unique(hashes, return_counts=True)
+    ranges, starts = np.unique(found >> np.uint32(32 - RANGE_BITS), return_index=True)
+    steps = np.diff(found, prepend=np.uint32(0))
+    steps[starts] = found[starts]
+    cuts = [*starts.tolist(), len(found)]
+    packed = [[pack(x[a:b]) for a, b in zip(cuts, cuts[1:])] for x in (steps, counts.astype(np.uint32))]
+    columns = [np.full(len(ranges), size, np.int32), ranges.astype(np.int32), np.full(len(ranges), part, np.int32)]
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns), *[pa.array(x, pa.binary()) for x in packed]], ["size", "range", "part", "steps", "counts"])
+
+
+def _candidates(rows: pa.Table, min_count: int) -> pa.Table:
+    """The phrases of one range of hashes that can reach the support, given what each part of the corpus has of them."""
+    local = -(-min_count // PARTS)
+    hashes = [np.cumsum(unpack(x, np.uint32), dtype=np.uint32) for x in rows["steps"].to_pylist()]
+    counts = np.concatenate([unpack(x, np.uint32) for x in rows["counts"].to_pylist()])
+    parts = np.repeat(rows["part"].to_numpy(), [len(x) for x in hashes]).astype(np.uint64)
+    keys, place = np.unique(np.concatenate(hashes).astype(np.uint64) * np.uint64(PARTS) + parts, return_inverse=True)
+    sums = np.bincount(place, counts)
+    mined = sums >= local
+    phrases, place, seen = np.unique(keys[mined] // np.uint64(PARTS), return_inverse=True, return_counts=True)
+    most = np.bincount(place, sums[mined], len(phrases)) + (PARTS - seen) * (local - 1)
+    hopeful = phrases[most >= min_count].astype(np.uint32).view(np.int32)
+    return pa.table({"size": pa.array(np.full(len(hopeful), rows["size"][0].as_py(), np.int32)), "phrase": pa.array(hopeful)})
+
+
 def _mine(docs: DataFrame, sizes: list[int], bits: dict[int, Broadcast], min_count: int) -> None:
     """Add to ``bits`` the candidates of the given numbers of words."""
 
@@ -104,15 +133,10 @@ def _mine(docs: DataFrame, sizes: list[int], bits: dict[int, Broadcast], min_cou
             phrases = _Phrases(batch)
             for size in sizes:
                 # half of the hash is enough: phrases that share it are counted together, so none is missed
-                found, counts = np.unique(_hopeful(phrases, size, bits)[1].astype(np.uint32), return_counts=True)
-                columns = [np.full(len(found), size * PARTS + part, np.int16), found.view(np.int32), counts]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["part", "phrase", "n"])
+                yield _packed_counts(size, part, _hopeful(phrases, size, bits)[1].astype(np.uint32))
 
-    local = -(-min_count // PARTS)
-    mined = docs.mapInArrow(count, "part short, phrase int, n long").groupBy("phrase", "part").agg(F.sum("n").alias("n")).where(F.col("n") >= local)
-    mined = mined.select("phrase", F.floor(F.col("part") / PARTS).cast("int").alias("size"), "n")
-    withheld = (PARTS - F.count(F.lit(1))) * (local - 1)
-    candidates = mined.groupBy("size", "phrase").agg((F.sum("n") + withheld).alias("most")).where(F.col("most") >= min_count)
+    counted = docs.mapInArrow(count, "size int, range int, part int, steps binary, counts binary")
+    candidates = counted.groupBy("size", "range").applyInArrow(lambda rows: _candidates(rows, min_count), "size int, phrase int")
     # the same place as in the tasks; Spark counts the places of a bitmap from 1
     bit = F.col("phrase").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
     maps = candidates.groupBy("size", F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))

@@ -36,6 +36,17 @@ def small_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 <
             row = after
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers as bytes, all lowest bytes first and all highest last, so that unused high bytes compress to nothing."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def unpack(packed: bytes, dtype: type) -> np.ndarray:
+    """The numbers that :func:`pack` wrote."""
+    width = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(width, -1).T).view(dtype).ravel()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers (a one-to-one map)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
